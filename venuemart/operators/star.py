@@ -120,13 +120,15 @@ def update_by_key(
     updates: DataFrame,
     columns: Iterable[str],
     keys: Sequence[str] = (KEY,),
+    matched_column: str | None = None,
 ) -> DataFrame:
     """Overwrite ``columns`` of target rows whose keys match an update row.
 
     Never inserts or deletes: unmatched target rows, rows with a NULL key and update rows that
     match nothing leave the target as it was. A match marker, not ``coalesce``, decides, so an
     update value of NULL still overwrites. ``updates`` must be unique by ``keys``; use
-    :func:`check_unique` first when that is not known.
+    :func:`check_unique` first when that is not known. ``matched_column`` names an extra
+    boolean output column telling which rows were updated.
     """
     columns = list(columns)
     keys = list(keys)
@@ -140,6 +142,8 @@ def update_by_key(
         F.when(matched, F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c) if c in columns else F.col(c)
         for c in target.columns
     ]
+    if matched_column:
+        out.append(matched.alias(matched_column))
     return joined.select(*out)
 
 

@@ -65,6 +65,7 @@ class RestaurantJob:
     keep_helpers: bool = False
     term: str = RESTAURANT_TERM
     reports: list[StepReport] = field(default_factory=list)
+    _schemas: dict[str, T.StructType] = field(default_factory=dict, repr=False)
 
     def location(self, stage: str) -> str:
         return f"{self.stage_root.rstrip('/')}/{stage}"
@@ -87,16 +88,18 @@ class RestaurantJob:
 
     def schema(self, stage: str) -> T.StructType:
         """Declared schema of a stage, derived by analysing the steps over an empty input."""
-        df = self.spark.createDataFrame([], BUSINESSES)
-        for name, step in zip(STAGES, self._steps()):
-            df = step(df)
-            if name == stage:
-                return df.schema
-        raise KeyError(stage)
-
-    def read(self, stage: str) -> DataFrame | None:
+        if not self._schemas:
+            df = self.spark.createDataFrame([], BUSINESSES)
+            for name, step in zip(STAGES, self._steps()):
+                df = step(df)
+                self._schemas[name] = df.schema
+        return self._schemas[stage]
+
+    def read(self, stage: str, check_empty: bool = True) -> DataFrame | None:
         """A stage read back with its declared schema, or ``None`` when missing or empty."""
-        return read_stage(self.spark, self.location(stage), self.schema(stage), format=self.format)
+        return read_stage(
+            self.spark, self.location(stage), self.schema(stage), format=self.format, check_empty=check_empty
+        )
 
     def _write(self, stage: str, df: DataFrame) -> None:
         write_stage(df, self.location(stage), format=self.format, single_file=self.single_file)
@@ -105,19 +108,24 @@ class RestaurantJob:
     def filter_step(self, businesses: DataFrame) -> DataFrame:
         """Step 1: write ``restaurants_filtered`` and return its rows."""
         self._write(STAGES[0], self._filter(businesses))
-        df = self.read(STAGES[0])
-        return self.spark.createDataFrame([], self.schema(STAGES[0])) if df is None else df
+        return self.read(STAGES[0], check_empty=False)
 
-    def _next_step(self, index: int) -> DataFrame | None:
+    def _advance(self, index: int) -> bool:
+        """Run step ``index`` from the previous stage; False when that stage is missing or empty."""
         source, target = STAGES[index - 1], STAGES[index]
         df = self.read(source)
         if df is None:
             reason = f"input stage {source} is missing or empty"
             log.warning("step %s stopped: %s", target, reason)
             self.reports.append(StepReport(target, "stopped", self.location(target), reason))
-            return None
+            return False
         self._write(target, self._steps()[index](df))
-        return self.read(target)
+        return True
+
+    def _next_step(self, index: int) -> DataFrame | None:
+        if not self._advance(index):
+            return None
+        return self.read(STAGES[index], check_empty=False)
 
     def attribute_step(self) -> DataFrame | None:
         """Step 2, from ``restaurants_filtered``; ``None`` when stopped."""
@@ -133,11 +141,11 @@ class RestaurantJob:
 
     def run(self, businesses: DataFrame) -> DataFrame | None:
         """All four steps; the final stage read back, or ``None`` when a step stopped."""
-        self.filter_step(businesses)
+        self._write(STAGES[0], self._filter(businesses))
         for index in range(1, len(STAGES)):
-            if self._next_step(index) is None:
+            if not self._advance(index):
                 return None
-        return self.read(STAGES[-1])
+        return self.read(STAGES[-1], check_empty=False)
 
     def last_complete_stage(self) -> int:
         """Index of the last stage holding rows, or -1 when there is none."""
@@ -158,6 +166,6 @@ class RestaurantJob:
                 raise ValueError("no complete stage to resume from and no businesses given")
             return self.run(businesses)
         for index in range(start + 1, len(STAGES)):
-            if self._next_step(index) is None:
+            if not self._advance(index):
                 return None
-        return self.read(STAGES[-1])
+        return self.read(STAGES[-1], check_empty=False)

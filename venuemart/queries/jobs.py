@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from venuemart.operators.business import restaurant_table
 from venuemart.operators.columns import flatten_structs
 from venuemart.plans.restaurants import RestaurantJob
 from venuemart.plans.star_load import load_dimensions
@@ -47,15 +48,9 @@ def restaurant_table_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 RESTAURANT_TABLE_JOB_SQL = FINAL_RESTAURANTS_SQL
 
 
-def _final_restaurants(spark: SparkSession, sf_dir: str, run: str) -> DataFrame:
-    job = RestaurantJob(spark, f"{run}/stages")
-    final = job.run(read_table(spark, sf_dir, "businesses"))
-    return spark.createDataFrame([], job.schema("final")) if final is None else final
-
-
 def _dimension_load(spark: SparkSession, sf_dir: str, name: str, runs: int = 1, skip_existing: bool = False) -> DataFrame:
     run = new_run_folder(spark, "star")
-    final = _final_restaurants(spark, sf_dir, run)
+    final = restaurant_table(read_table(spark, sf_dir, "businesses"))
     tables = FolderTables(spark, f"{run}/warehouse")
     fact = read_table(spark, sf_dir, "fact")
     for _ in range(runs):

@@ -37,15 +37,20 @@ def read_stage(
     location: str,
     schema: T.StructType,
     format: str = "parquet",
+    check_empty: bool = True,
 ) -> DataFrame | None:
-    """The stage at ``location`` with ``schema``, or ``None`` when it is missing or empty."""
+    """The stage at ``location`` with ``schema``, or ``None`` when it is missing or empty.
+
+    Checking for rows runs a small job that stops at the first row; ``check_empty=False``
+    skips it and returns an empty stage as an empty DataFrame.
+    """
     try:
         df = spark.read.schema(schema).format(format).load(location)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
             return None
         raise
-    if df.isEmpty():
+    if check_empty and df.isEmpty():
         return None
     return df
 

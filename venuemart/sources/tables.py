@@ -106,13 +106,11 @@ class FolderTables:
 
         ``updates`` must be unique by ``keys``. No row is inserted or deleted.
         """
-        columns = list(columns)
         target = self.read(name)
-        marker = updates.select(*keys).withColumn("__venuemart_hit", F.lit(1))
-        updated = update_rows(target, updates, columns, keys).join(marker, on=list(keys), how="left")
+        updated = update_rows(target, updates, list(columns), keys, matched_column="__venuemart_hit")
         ensure_checkpoint_dir(self.spark)
         updated = updated.checkpoint(eager=True)
-        n = updated.where(F.col("__venuemart_hit").isNotNull()).count()
+        n = updated.where(F.col("__venuemart_hit")).count()
         updated.select(*target.columns).write.mode("overwrite").parquet(self.location(name))
         return n
 
