@@ -81,3 +81,25 @@ def test_preview_rows_is_first_twenty_in_order(spark, sf_small, duck):
     want = [tuple(r) for r in duck.sql(s.PREVIEW_ROWS_SQL).fetchall()]
     assert got == want
     assert len(got) == 20
+
+
+@pytest.fixture(scope="module")
+def odd_duck():
+    import duckdb
+
+    from tests.conftest import TABLE_NAMES, data_dir
+
+    con = duckdb.connect()
+    for t in TABLE_NAMES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir('odd')}/{t}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_query_matches_sql_on_odd_rows(name, spark, odd_duck):
+    """The copy of the tables with extra NULLs, repeated rows and repeated keys."""
+    from tests.conftest import data_dir
+
+    query, sql = CASES[name]
+    df = query(spark, data_dir("odd"))
+    assert_same_bag(rows_of(df, df.columns), sql_rows(odd_duck, sql, df.columns))
