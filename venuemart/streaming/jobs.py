@@ -10,12 +10,14 @@ replayed with the same rows. Each sink is written so that a replay changes nothi
   of its latest batch. No watermark is set: late and out-of-order rows are counted like any
   other, and state holds one row per business.
 * Normalised reviews go through Spark's file sink, whose commit log gives exactly-once appends.
-* The tip refresh applies each batch's new totals to the fact table by key; totals replace the
-  old value, so applying a batch twice gives the same table.
+* The tip refresh resets the fact table's counts once, before the first batch, then applies
+  each batch's new totals by key; totals replace the old value, so applying a batch twice
+  gives the same table.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -87,20 +89,30 @@ def start_review_append(reviews: DataFrame, target: str, checkpoint: str, once:
     return writer.start(target)
 
 
+def has_progress(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether a streaming query has already planned a batch with this checkpoint location."""
+    try:
+        return not spark.read.text(f"{checkpoint}/offsets").isEmpty()
+    except AnalysisException:
+        return False
+
+
 def start_tip_refresh(
     tables, tips: DataFrame, checkpoint: str, fact: str = "fact", once: bool = True
 ) -> StreamingQuery:
     """Keep ``fact.nbtip`` equal to each business's tip count as tips arrive.
 
-    The first batch also resets every keyed fact row that has no tips yet to 0, so stale counts
-    from an earlier load do not survive; later batches update only the businesses they touch.
-    Rows with a NULL key are never changed.
+    Before the first batch of a new checkpoint every keyed fact row is reset to 0, so stale
+    counts from an earlier load do not survive even when no tip ever arrives; each batch then
+    sets the new totals of the businesses it touched. Rows with a NULL key are never changed.
+    A restart with the same checkpoint skips the reset and resumes.
     """
+    if not has_progress(tables.spark, checkpoint):
+        counts = tip_count_updates(tips.sparkSession.createDataFrame([], tips.schema))
+        reset = new_measure(tables.read(fact), counts, "nbTip_temp", "nbtip")
+        tables.update_by_key(fact, reset, ["nbtip"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        updates = batch
-        if batch_id == 0:
-            updates = new_measure(tables.read(fact), batch, "nbTip_temp", "nbTip_temp")
-        tables.update_by_key(fact, updates.withColumnRenamed("nbTip_temp", "nbtip"), ["nbtip"])
+        tables.update_by_key(fact, batch.withColumnRenamed("nbTip_temp", "nbtip"), ["nbtip"])
 
     return _start(tip_count_updates(tips), checkpoint, apply, once, None)
