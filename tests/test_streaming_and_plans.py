@@ -114,3 +114,24 @@ def test_counts_aggregate_before_the_shuffle(spark):
     plan = plan_text(checkin_counts(read_table(spark, data_dir("sf0.01"), "checkins")))
     assert plan.count("HashAggregate") >= 2
     assert "ReadSchema: struct<business_id:string,date:string>" in plan
+
+
+def test_cluster_settings_size_partitions_and_run_streams_on_rocksdb(spark):
+    from venuemart.runtime import cluster_settings
+
+    settings = cluster_settings(input_bytes=100 * 1024**4, cores=8000)
+    assert int(settings["spark.sql.shuffle.partitions"]) == 819200
+    assert cluster_settings(input_bytes=1, cores=8)["spark.sql.shuffle.partitions"] == "16"
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, settings[key])
+    try:
+        checkins = read_table(spark, data_dir("sf0.001"), "checkins")
+        folder, run = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+        copy_part(spark, arrive(spark, checkins, folder, "checkins", 1)[0], folder, "checkins", 0)
+        counts = checkin_count_updates(stream_table(spark, folder, "checkins"))
+        start_running_counts(counts, f"{run}/counts", f"{run}/progress").awaitTermination()
+        got = read_running_counts(spark, f"{run}/counts", "business_id", "nbchekin_temp")
+        assert bag(got) == bag(checkin_counts(checkins))
+    finally:
+        spark.conf.set(key, before)

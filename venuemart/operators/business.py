@@ -22,7 +22,7 @@ from venuemart.functions import (
     unquote_python_literal,
 )
 from venuemart.functions.flags import WIFI_YES_TOKENS, YES_TOKENS
-from venuemart.operators.columns import derive, drop_columns, fill_false, rename_columns
+from venuemart.operators.columns import derive, drop_columns, rename_columns
 from venuemart.schemas import AMBIENCES, ATTRIBUTES, HELPER_COLUMNS, LISTING_COLUMNS_DROPPED
 
 RESTAURANT_TERM = "restaurant"
@@ -130,8 +130,3 @@ def restaurant_table(
         .transform(ambience_flags, none_as_null=none_as_null)
         .transform(finalize_restaurants)
     )
-
-
-def fill_flag_nulls(df: DataFrame, names: Iterable[str]) -> DataFrame:
-    """NULL to false in the named flag columns; text columns among them are left unchanged."""
-    return fill_false(df, names)

@@ -44,3 +44,28 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A folder below the shared folder that no earlier run has used."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+MIB = 1024 * 1024
+
+
+def cluster_settings(input_bytes: int, cores: int, partition_bytes: int = 128 * MIB) -> dict[str, str]:
+    """Session settings for running the jobs over ``input_bytes`` of exports on ``cores`` cores.
+
+    Shuffle partitions are sized so each holds about ``partition_bytes`` of input (at least two
+    per core); adaptive execution coalesces small ones, splits skewed join partitions and picks
+    broadcast joins from measured sizes. Streaming state goes to RocksDB, which spills to disk
+    instead of holding every business's running count in executor memory.
+    """
+    partitions = max(2 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }
