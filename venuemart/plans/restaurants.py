@@ -110,10 +110,10 @@ class RestaurantJob:
         self._write(STAGES[0], self._filter(businesses))
         return self.read(STAGES[0], check_empty=False)
 
-    def _advance(self, index: int) -> bool:
+    def _advance(self, index: int, check_empty: bool = True) -> bool:
         """Run step ``index`` from the previous stage; False when that stage is missing or empty."""
         source, target = STAGES[index - 1], STAGES[index]
-        df = self.read(source)
+        df = self.read(source, check_empty=check_empty)
         if df is None:
             reason = f"input stage {source} is missing or empty"
             log.warning("step %s stopped: %s", target, reason)
@@ -140,10 +140,17 @@ class RestaurantJob:
         return self._next_step(3)
 
     def run(self, businesses: DataFrame) -> DataFrame | None:
-        """All four steps; the final stage read back, or ``None`` when a step stopped."""
+        """All four steps; the final stage read back, or ``None`` when a step stopped.
+
+        Every step after the filter keeps its input rows one for one, so only the filtered stage
+        is checked for rows; the later steps run without another check.
+        """
         self._write(STAGES[0], self._filter(businesses))
-        for index in range(1, len(STAGES)):
-            if not self._advance(index):
+        return self._continue(1)
+
+    def _continue(self, start: int) -> DataFrame | None:
+        for index in range(start, len(STAGES)):
+            if not self._advance(index, check_empty=index == start):
                 return None
         return self.read(STAGES[-1], check_empty=False)
 
@@ -165,7 +172,6 @@ class RestaurantJob:
             if businesses is None:
                 raise ValueError("no complete stage to resume from and no businesses given")
             return self.run(businesses)
-        for index in range(start + 1, len(STAGES)):
-            if not self._advance(index):
-                return None
-        return self.read(STAGES[-1], check_empty=False)
+        if start == len(STAGES) - 1:
+            return self.read(STAGES[-1], check_empty=False)
+        return self._continue(start + 1)
