@@ -1,4 +1,4 @@
-"""Every query with a reference SQL statement returns the same bag of rows as DuckDB on sf0.01."""
+"""Every query with an expected-result SQL statement returns the same bag of rows as DuckDB on sf0.01."""
 
 from __future__ import annotations
 

@@ -115,9 +115,9 @@ def test_folder_tables_overwrite_from_itself_and_update_by_key(spark):
 
 
 def test_database_update_statement_text():
-    sql = update_from_sql('"yelp"."fact"', '"yelp"."temp_nbtip"', ["nbtip"], ["business_id"])
+    sql = update_from_sql('"site"."fact"', '"site"."temp_nbtip"', ["nbtip"], ["business_id"])
     assert sql == (
-        'UPDATE "yelp"."fact" AS t SET "nbtip" = s."nbtip" FROM "yelp"."temp_nbtip" AS s '
+        'UPDATE "site"."fact" AS t SET "nbtip" = s."nbtip" FROM "site"."temp_nbtip" AS s '
         'WHERE t."business_id" = s."business_id"'
     )
     merge = update_from_sql("fact", "staging", ["nbtip"], ["business_id"], dialect="merge")

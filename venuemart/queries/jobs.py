@@ -100,7 +100,7 @@ DIMENSION_RELOAD_SKIP_EXISTING_SQL = DIM_GEOGRAPHY_LOAD_SQL
 
 def user_tables_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Overwrite the user, friend, elite and review tables in one schema; their row counts."""
-    tables = FolderTables(spark, f"{new_run_folder(spark, 'users')}/warehouse", schema="yelp")
+    tables = FolderTables(spark, f"{new_run_folder(spark, 'users')}/warehouse", schema="members")
     return publish_user_tables(tables, read_table(spark, sf_dir, "members"), read_table(spark, sf_dir, "reviews"))
 
 

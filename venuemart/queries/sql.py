@@ -1,4 +1,4 @@
-"""Shared fragments of the DuckDB reference SQL that the query modules state their results in.
+"""Shared fragments of the DuckDB statements in which the query modules state their expected results.
 
 The tables are DuckDB views named like the exports (``businesses``, ``fact``, ``checkins``,
 ``tips``, ``members``, ``reviews``).
