@@ -92,3 +92,21 @@ def test_attach_counts_keeps_every_fact_row(spark):
     counts = spark.createDataFrame([(B1, 3), (None, 5)], "business_id string, c bigint")
     got = sorted((r["business_id"] or "", r["c"] or -1) for r in attach_counts(f, counts).collect())
     assert got == [("", -1), (B1, 3), (B2, -1)]
+
+
+def test_combined_refresh_equals_two_refreshes(spark):
+    import tempfile
+
+    from venuemart.plans.star_load import refresh_all_counts, refresh_checkins, refresh_tips
+    from venuemart.sources.tables import FolderTables
+
+    f = fact(spark, [(B1, 1, 1, 1, 7, 7), (B2, 1, 1, 1, 7, 7), (None, 1, 1, 1, 7, None), (B1, 2, 1, 1, None, 7)])
+    checkins = spark.createDataFrame([(B1, "a,b"), (B3, "c")], CHECKINS)
+    tips = spark.createDataFrame([("u", B2 + "-old", "t", "d", 0), ("u", None, "t", "d", 0)], TIPS)
+    one, two = (FolderTables(spark, tempfile.mkdtemp(prefix="run-")) for _ in range(2))
+    for t in (one, two):
+        t.overwrite(f, "fact")
+    assert refresh_all_counts(one, checkins, tips) == 3
+    refresh_checkins(two, checkins)
+    refresh_tips(two, tips)
+    assert Counter(tuple(r) for r in one.read("fact").collect()) == Counter(tuple(r) for r in two.read("fact").collect())

@@ -170,6 +170,20 @@ def new_measure(fact: DataFrame, counts: DataFrame, count_column: str, measure:
     return joined.select(key, F.coalesce(F.col(count_column), F.lit(0)).cast("bigint").alias(measure))
 
 
+def new_measures(fact: DataFrame, measures: Sequence[tuple[DataFrame, str, str]], key: str = KEY) -> DataFrame:
+    """Like :func:`new_measure` for several measures at once, in one row per fact key.
+
+    ``measures`` holds ``(counts, count_column, measure)`` triples; each measure is its count
+    or 0. The fact keys are deduplicated once and every count joins them by key.
+    """
+    out = fact.select(key).where(F.col(key).isNotNull()).distinct()
+    values = []
+    for counts, count_column, measure in measures:
+        out = out.join(counts.select(key, F.col(count_column).alias(f"__{measure}")), on=[key], how="left")
+        values.append(F.coalesce(F.col(f"__{measure}"), F.lit(0)).cast("bigint").alias(measure))
+    return out.select(key, *values)
+
+
 def refresh_measure(fact: DataFrame, counts: DataFrame, count_column: str, measure: str, key: str = KEY) -> DataFrame:
     """Replace ``measure`` by the count of each fact row's key, or 0 when it has none.
 

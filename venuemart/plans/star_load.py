@@ -3,9 +3,9 @@
 * Dimensions: fact rows matched to final restaurants by ``business_id``, projected to each
   dimension's columns, distinct, appended. The three dimensions share one join.
 * Refreshes: check-in and tip counts per business, staged as ``temp_nbchekin`` and
-  ``temp_nbtip`` (key and new value only) and applied to fact by key. A fact row with a key
-  gets its count or 0; a row with a NULL key keeps its old value; nothing is inserted or
-  deleted, and running a refresh twice gives the same fact.
+  ``temp_nbtip`` (key and new value only), or both in ``temp_counts``, and applied to fact by
+  key. A fact row with a key gets its count or 0; a row with a NULL key keeps its old value;
+  nothing is inserted or deleted, and running a refresh twice gives the same fact.
 
 The jobs take a table store (:mod:`venuemart.sources.tables`), so the same code loads a Parquet
 warehouse or a database.
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from venuemart.operators.star import checkin_counts, matched_rows, new_measure, tip_counts
+from venuemart.operators.star import checkin_counts, matched_rows, new_measure, new_measures, tip_counts
 from venuemart.schemas import AMBIENCE_DIM_COLUMNS, ATTRIBUTES_DIM_COLUMNS, GEOGRAPHY_COLUMNS
 
 # Dimension tables and their columns, key first.
@@ -79,6 +79,19 @@ def refresh_tips(tables, tips: DataFrame, fact: str = "fact") -> int:
     return refresh_from_counts(tables, counts, "nbTip_temp", "nbtip", "temp_nbtip", fact)
 
 
+def refresh_all_counts(tables, checkins: DataFrame, tips: DataFrame, fact: str = "fact") -> int:
+    """Refresh ``nbchekin`` and ``nbtip`` together: one staged table, one rewrite of ``fact``.
+
+    Gives the same fact as :func:`refresh_checkins` followed by :func:`refresh_tips`.
+    """
+    staged = new_measures(
+        tables.read(fact),
+        [(checkin_counts(checkins), "nbchekin_temp", "nbchekin"), (tip_counts(tips), "nbTip_temp", "nbtip")],
+    )
+    tables.overwrite(staged, "temp_counts")
+    return tables.apply_staged(fact, "temp_counts", ["nbchekin", "nbtip"], ["business_id"])
+
+
 def star_schema_load(
     tables,
     restaurant_job,
@@ -89,13 +102,12 @@ def star_schema_load(
 ) -> DataFrame:
     """End to end: final restaurants, the three dimensions, then both refreshes of fact.
 
-    The dimensions are loaded before the refreshes and use only fact's keys. Returns fact read
-    back.
+    The dimensions are loaded before the refreshes and use only fact's keys. Both counts are
+    applied in one keyed update, so fact is rewritten once. Returns fact read back.
     """
     final = restaurant_job.run(businesses)
     if final is None:
         raise RuntimeError(f"restaurant job stopped: {restaurant_job.reports[-1].reason}")
     load_dimensions(tables, tables.read("fact"), final, skip_existing=skip_existing)
-    refresh_checkins(tables, checkins)
-    refresh_tips(tables, tips)
+    refresh_all_counts(tables, checkins, tips)
     return tables.read("fact")
