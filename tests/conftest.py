@@ -7,6 +7,7 @@ variable ``TEST_DATA_DIR``.
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 from collections import Counter
 
@@ -32,12 +33,11 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.checkpoint.dir", scratch)
+        .config("spark.executorEnv.PYTHONPATH", os.pathsep.join(sys.path))
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch + "/checkpoints")
     yield session
     session.stop()
 

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
+from tests.conftest import data_dir
 from tests.test_business_rules import frame, listing
+from venuemart.load import load_exports
 from venuemart.operators.business import restaurant_table
 from venuemart.plans.restaurants import STAGES, RestaurantJob
+from venuemart.sources.files import read_csv, read_table, write_csv, write_json
 from venuemart.sources.stages import StageMissing, read_stage, require_stage, write_stage
 from venuemart.sources.tables import FolderTables, quote_identifier, update_from_sql
-from venuemart.schemas import FACT
+from venuemart.schemas import FACT, TABLES
 
 
 def fresh() -> str:
@@ -123,3 +129,56 @@ def test_database_update_statement_text():
     merge = update_from_sql("fact", "staging", ["nbtip"], ["business_id"], dialect="merge")
     assert merge.startswith("MERGE INTO fact AS t USING staging AS s ON")
     assert quote_identifier("user") == '"user"'
+
+
+def test_resume_skips_half_written_and_outdated_stages(spark):
+    root = fresh()
+    job = RestaurantJob(spark, root)
+    job.run(sample(spark))
+    os.remove(f"{job.location('final')}/_SUCCESS")
+    assert job.last_complete_stage() == 2
+    assert bag(job.resume()) == bag(restaurant_table(sample(spark)))
+
+    one = restaurant_table(sample(spark)).select("business_id").first()[0]
+    fewer = sample(spark).where(F.col("business_id") == one)
+    job.filter_step(fewer)  # a new run on other input stops here
+    assert job.last_complete_stage() == 0
+    assert bag(RestaurantJob(spark, root).resume()) == bag(restaurant_table(fewer))
+
+
+def test_a_failed_write_leaves_the_table(spark):
+    tables = FolderTables(spark, fresh())
+    rows = spark.range(100)
+    tables.overwrite(rows, "t")
+    with pytest.raises(Exception, match="made to fail"):
+        tables.overwrite(rows.select(F.when(F.col("id") == 99, F.raise_error(F.lit("made to fail"))).otherwise(F.col("id")).alias("id")), "t")
+    assert tables.read("t").count() == 100
+    for _ in range(3):  # a plan may read the table it replaces
+        tables.overwrite(tables.read("t").where("id < 50"), "t")
+    assert tables.read("t").count() == 50
+
+
+def test_csv_keeps_spaces_quotes_and_line_breaks(spark):
+    path, rows = fresh() + "/t", [("  a  ", 1), ('say "x", y\nz', 2), (" ", 3)]
+    write_csv(spark.createDataFrame(rows, "text string, n int"), path, rows_per_file=1)
+    got = read_csv(spark, path, schema="text string, n int", multiline=True, escape='"')
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[1]) == rows
+
+
+def test_the_load_needs_every_export_and_refreshes_without_restaurants(spark):
+    folder = fresh()
+    tables = FolderTables(spark, folder + "/warehouse")
+    b = "b" * 22
+    tables.overwrite(spark.createDataFrame([(b, 1, 1, 1, 9, 9)], TABLES["fact"]), "fact")
+    tips = spark.createDataFrame([("u", b, 'two\nlines, "quoted"', "2020-01-01 10:00:00", 0)], TABLES["tips"])
+    write_csv(tips, folder + "/tips.csv")
+    write_json(spark.createDataFrame([(b, "x, y")], TABLES["checkins"]), folder + "/checkins.json")
+    for name in ("businesses", "members"):
+        write_json(read_table(spark, data_dir("sf0.001"), name).where("false"), f"{folder}/{name}.json")
+    with pytest.raises(AnalysisException):
+        load_exports(spark, folder, tables, folder + "/stages")
+    assert tables.read("fact").first()["nbtip"] == 9
+    write_json(read_table(spark, data_dir("sf0.001"), "reviews"), folder + "/reviews.json")
+    for _ in range(2):
+        fact = load_exports(spark, folder, tables, folder + "/stages")
+        assert [tuple(r) for r in fact.collect()] == [(b, 1, 1, 1, 2, 1)]

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
+import tempfile
 from collections import Counter
 
-import pytest
+from pyspark.sql import functions as F
 
 from venuemart.operators.star import (
     attach_counts,
-    check_unique,
     checkin_counts,
-    dimension_rows,
     new_measure,
-    refresh_measure,
     tip_counts,
     update_by_key,
 )
+from venuemart.plans.star_load import load_dimensions, refresh_all_counts, refresh_checkins, refresh_tips
 from venuemart.schemas import CHECKINS, FACT, TIPS
+from venuemart.sources.tables import FolderTables
 
 B1 = "B" + "1" * 21
 B2 = "B" + "2" * 21
@@ -45,14 +45,21 @@ def fact(spark, rows):
     return spark.createDataFrame(rows, FACT)
 
 
-def test_refresh_replaces_counts_and_keeps_null_keys(spark):
-    f = fact(spark, [(B1, 1, 1, 1, 7, 7), (B2, 1, 1, 1, 7, 7), (None, 1, 1, 1, 7, 7), (B1, 2, 2, 2, None, 0)])
-    counts = spark.createDataFrame([(B1, 5), (B3, 9)], "business_id string, c bigint")
-    out = refresh_measure(f, counts, "c", "nbchekin")
-    got = Counter((r["business_id"], r["geography_id"], r["nbchekin"]) for r in out.collect())
-    assert got == Counter({(B1, 1, 5): 1, (B2, 1, 0): 1, (None, 1, 7): 1, (B1, 2, 5): 1})
-    again = refresh_measure(out, counts, "c", "nbchekin")
-    assert Counter(tuple(r) for r in again.collect()) == Counter(tuple(r) for r in out.collect())
+def warehouse(spark, rows):
+    tables = FolderTables(spark, tempfile.mkdtemp(prefix="run-"))
+    tables.overwrite(fact(spark, rows), "fact")
+    return tables
+
+
+def test_refreshes_replace_counts_and_keep_null_keys(spark):
+    tables = warehouse(spark, [(B1, 1, 1, 1, 7, 7), (B2, 1, 1, 1, 7, 7), (None, 1, 1, 1, 7, 7), (B1, 2, 2, 2, None, 0)])
+    checkins = spark.createDataFrame([(B1, "a,b"), (B1, "c"), (B3, "d"), (B2, None)], CHECKINS)
+    tips = spark.createDataFrame([("u", B2 + "-old", "t", "d", 0), ("u", None, "t", "d", 0)], TIPS)
+    want = Counter([(B1, 1, 1, 1, 3, 0), (B2, 1, 1, 1, 0, 1), (None, 1, 1, 1, 7, 7), (B1, 2, 2, 2, 3, 0)])
+    for _ in range(2):  # a second refresh changes nothing
+        assert refresh_checkins(tables, checkins) == 3
+        assert refresh_tips(tables, tips) == 3
+        assert Counter(tuple(r) for r in tables.read("fact").collect()) == want
 
 
 def test_update_by_key_never_inserts_and_null_values_overwrite(spark):
@@ -63,13 +70,6 @@ def test_update_by_key_never_inserts_and_null_values_overwrite(spark):
     assert got == {(B1, None, True), (B2, 7, False), (None, 7, False)}
 
 
-def test_conflicting_updates_are_rejected(spark):
-    updates = spark.createDataFrame([(B1, 1), (B1, 1), (B1, 2)], "business_id string, nbtip bigint")
-    with pytest.raises(ValueError):
-        check_unique(updates)
-    assert check_unique(updates.limit(2)).count() == 1
-
-
 def test_new_measure_has_every_fact_key_once(spark):
     f = fact(spark, [(B1, 1, 1, 1, 0, 0), (B1, 2, 1, 1, 0, 0), (B2, 1, 1, 1, 0, 0), (None, 1, 1, 1, 0, 0)])
     counts = spark.createDataFrame([(B1, 3), (B3, 1)], "business_id string, c bigint")
@@ -78,13 +78,43 @@ def test_new_measure_has_every_fact_key_once(spark):
 
 
 def test_dimensions_are_distinct_by_whole_row(spark):
-    f = fact(spark, [(B1, 10, 1, 1, 0, 0), (B1, 10, 1, 1, 0, 0), (B2, 10, 1, 1, 0, 0), (B3, 11, 1, 1, 0, 0)])
+    tables = warehouse(spark, [(B1, 10, 1, 1, 0, 0), (B1, 10, 1, 1, 0, 0), (B2, 10, 1, 1, 0, 0), (B3, 11, 1, 1, 0, 0)])
     restaurants = spark.createDataFrame(
         [(B1, "NV", "Reno"), (B1, "NV", "Reno"), (B2, "NV", "reno "), (None, "NV", "x")],
         "business_id string, etat string, city string",
     )
-    got = Counter(tuple(r) for r in dimension_rows(f, restaurants, ["geography_id", "etat", "city"]).collect())
-    assert got == Counter({(10, "NV", "Reno"): 1, (10, "NV", "reno "): 1})
+    for _ in range(2):
+        load_dimensions(tables, tables.read("fact"), restaurants, ["dim_geographie"], skip_existing=True)
+        got = Counter(tuple(r) for r in tables.read("dim_geographie").collect())
+        assert got == Counter({(10, "NV", "Reno"): 1, (10, "NV", "reno "): 1})
+
+
+def test_a_hot_key_is_split_when_counts_are_joined(spark):
+    """Two thirds of the rows have one key, and others have none."""
+    low = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in low}
+    key = "CASE WHEN id % 3 > 0 THEN 'hot' WHEN id % 6 = 0 THEN concat('b', id) END AS business_id"
+    rows = spark.range(0, 120_000, 1, 16).selectExpr(key, "id AS geography_id", "0L AS nbtip")
+    try:
+        for k, v in low.items():
+            spark.conf.set(k, v)
+        counts = rows.groupBy("business_id").agg(F.count("*").alias("nbtip"))
+        for joined in (update_by_key(rows, counts, ["nbtip"]), attach_counts(rows.drop("nbtip"), counts)):
+            found = joined.groupBy("business_id").agg(F.max("nbtip").alias("n")).where("business_id = 'hot'").collect()
+            assert found[0]["n"] == 80_000
+            joined.write.format("noop").mode("overwrite").save()
+            joined.collect()
+            assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def test_attach_counts_keeps_every_fact_row(spark):
@@ -95,11 +125,6 @@ def test_attach_counts_keeps_every_fact_row(spark):
 
 
 def test_combined_refresh_equals_two_refreshes(spark):
-    import tempfile
-
-    from venuemart.plans.star_load import refresh_all_counts, refresh_checkins, refresh_tips
-    from venuemart.sources.tables import FolderTables
-
     f = fact(spark, [(B1, 1, 1, 1, 7, 7), (B2, 1, 1, 1, 7, 7), (None, 1, 1, 1, 7, None), (B1, 2, 1, 1, None, 7)])
     checkins = spark.createDataFrame([(B1, "a,b"), (B3, "c")], CHECKINS)
     tips = spark.createDataFrame([("u", B2 + "-old", "t", "d", 0), ("u", None, "t", "d", 0)], TIPS)

@@ -9,6 +9,9 @@ import shutil
 import tempfile
 from collections import Counter
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from tests.conftest import data_dir
 from venuemart.operators.business import restaurant_table
 from venuemart.operators.star import checkin_counts, tip_counts
@@ -116,12 +119,13 @@ def test_counts_aggregate_before_the_shuffle(spark):
     assert "ReadSchema: struct<business_id:string,date:string>" in plan
 
 
-def test_cluster_settings_size_partitions_and_run_streams_on_rocksdb(spark):
-    from venuemart.runtime import cluster_settings
+def test_partitions_follow_the_cores_and_streams_run_on_rocksdb(spark):
+    from venuemart.runtime import cluster_settings, stream_settings
 
-    settings = cluster_settings(input_bytes=100 * 1024**4, cores=8000)
-    assert int(settings["spark.sql.shuffle.partitions"]) == 819200
-    assert cluster_settings(input_bytes=1, cores=8)["spark.sql.shuffle.partitions"] == "16"
+    partitions = lambda size, cores: int(cluster_settings(size, cores)["spark.sql.shuffle.partitions"])
+    assert [partitions(100 * 1024**4, 8000), partitions(3 * 1024**4, 8000), partitions(1, 8)] == [80000, 24576, 16]
+    settings = stream_settings(8000)
+    assert settings["spark.sql.shuffle.partitions"] == "1000"
     key = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(key)
     spark.conf.set(key, settings[key])
@@ -135,3 +139,24 @@ def test_cluster_settings_size_partitions_and_run_streams_on_rocksdb(spark):
         assert bag(got) == bag(checkin_counts(checkins))
     finally:
         spark.conf.set(key, before)
+
+
+@pytest.mark.parametrize("parts", [0, 3])
+def test_streams_read_tables_of_one_file_and_of_many(spark, parts):
+    folder, run = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    source = data_dir("sf0.001")
+    for name in ("tips", "checkins", "reviews"):
+        if parts:
+            read_table(spark, source, name).repartition(parts).write.parquet(f"{folder}/{name}.parquet")
+        else:
+            shutil.copy(f"{source}/{name}.parquet", folder)
+    for name, updates, batch, key, value in (
+        ("tips", tip_count_updates, tip_counts, "business_id", "nbTip_temp"),
+        ("checkins", checkin_count_updates, checkin_counts, "business_id", "nbchekin_temp"),
+    ):
+        start_running_counts(updates(stream_table(spark, folder, name)), f"{run}/{name}", f"{run}/{name}-progress").awaitTermination()
+        assert bag(read_running_counts(spark, f"{run}/{name}", key, value)) == bag(batch(read_table(spark, source, name)))
+    start_review_append(stream_table(spark, folder, "reviews"), f"{run}/review", f"{run}/progress").awaitTermination()
+    assert spark.read.parquet(f"{run}/review").count() == read_table(spark, source, "reviews").count()
+    with pytest.raises(AnalysisException):
+        stream_table(spark, folder, "members")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+from venuemart.functions.casts import to_date_lenient, to_int_lenient
+from venuemart.functions.flags import map_flag, parse_flag_map
 from venuemart.operators.lists import explode_list, split_list
 from venuemart.operators.users import elite_tokens, elite_years, friend_edges, normalize_reviews, normalize_users
 from venuemart.schemas import MEMBERS
@@ -87,3 +89,18 @@ def test_regex_split_consumes_whitespace_after_commas(spark):
     df = spark.createDataFrame([("a", "a , b,c"), ("b", "a,")], "k string, s string")
     got = Counter(tuple(r) for r in explode_list(df, "s", pattern=r",\s*").collect())
     assert got == Counter({("a", "a "): 1, ("a", "b"): 1, ("a", "c"): 1, ("b", "a"): 1, ("b", ""): 1})
+
+
+def test_casts_refuse_text_around_a_value(spark):
+    texts = ["2016-01-01", "2016-01-01 23:59:00", "2016-01-01 junk", "2016-01-01 25:00:00", "2016-01-01\n"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(to_date_lenient("t")).collect()] == [dt.date(2016, 1, 1)] * 2 + [None] * 3
+    df = spark.createDataFrame([(t,) for t in ["2015", " +7 ", "2015\n", "2015\t", "2015.0"]], "t string")
+    assert [r[0] for r in df.select(to_int_lenient("t")).collect()] == [2015, 7, None, None, None]
+
+
+def test_flag_maps_refuse_text_after_the_object(spark):
+    texts = ["{'casual': True}", "{'casual': True} junk", "{'casual': True}}", "{'casual': True}, {'divey': True}", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(map_flag(parse_flag_map("t"), "casual")).collect()]
+    assert got == [True, False, False, False, False, False]

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from venuemart.functions.text import ColumnOrName, _col
 
 # A calendar date yyyy-MM-dd, alone or followed by a space and a time.
-DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( |$)"
+DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?\z"
 # An integer: optional sign and decimal digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
 
 def to_date_lenient(c: ColumnOrName) -> Column:
@@ -24,7 +24,7 @@ def to_date_lenient(c: ColumnOrName) -> Column:
     Impossible dates such as ``2016-02-30`` and any other text give NULL.
     """
     c = _col(c)
-    return F.when(c.rlike(DATE_PREFIX), F.substring(c, 1, 10).try_cast("date"))
+    return F.when(c.rlike(DATE_TEXT), F.substring(c, 1, 10).try_cast("date"))
 
 
 def to_int_lenient(c: ColumnOrName) -> Column:

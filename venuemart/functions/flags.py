@@ -43,8 +43,12 @@ def parse_flag_map(c: ColumnOrName, none_as_null: bool = False) -> Column:
 
     The map is NULL when the text is NULL or is not a JSON object whose values are all true,
     false or null after rewriting (a ``None`` value, a ``1``, a ``u'…'`` key, the text ``None``).
+    The text is read as the only element of a JSON array, since a lone object may be followed by
+    anything.
     """
-    return F.from_json(python_dict_to_json(c, none_as_null=none_as_null), FLAG_MAP_TYPE)
+    text = F.concat(F.lit("["), python_dict_to_json(c, none_as_null=none_as_null), F.lit("]"))
+    maps = F.from_json(text, f"array<{FLAG_MAP_TYPE}>")
+    return F.when(F.size(maps) == 1, maps[0])
 
 
 def map_flag(m: ColumnOrName, key: str) -> Column:

@@ -38,10 +38,10 @@ def python_dict_to_json(c: ColumnOrName, none_as_null: bool = False) -> Column:
     ``None`` value keeps the text from parsing as a JSON object of booleans.
     """
     text = F.regexp_replace(_col(c), "'", '"')
-    text = F.regexp_replace(text, r"\bFalse\b", "false")
-    text = F.regexp_replace(text, r"\bTrue\b", "true")
+    text = F.regexp_replace(text, r"(?U)\bFalse\b", "false")
+    text = F.regexp_replace(text, r"(?U)\bTrue\b", "true")
     if none_as_null:
-        text = F.regexp_replace(text, r"\bNone\b", "null")
+        text = F.regexp_replace(text, r"(?U)\bNone\b", "null")
     return text
 
 

@@ -45,23 +45,6 @@ def matched_rows(
     return f.join(r, on=[key], how="inner")
 
 
-def dimension_rows(
-    fact: DataFrame,
-    restaurants: DataFrame,
-    columns: Sequence[str],
-    key: str = KEY,
-) -> DataFrame:
-    """Distinct ``columns`` of fact joined to restaurants on ``key``.
-
-    Distinctness covers the whole row (NULL equals NULL), so one surrogate key may appear with
-    several value combinations.
-    """
-    fact_columns = [c for c in columns if c in fact.columns and c != key]
-    restaurant_columns = [c for c in columns if c not in fact_columns and c != key]
-    joined = matched_rows(fact, restaurants, fact_columns, restaurant_columns, key=key)
-    return joined.select(*columns).distinct()
-
-
 def checkin_counts(checkins: DataFrame, out: str = "nbchekin_temp", key: str = KEY) -> DataFrame:
     """Check-in tokens per business: the sum of ``1 + commas`` over non-NULL date lists.
 
@@ -111,10 +94,20 @@ def attach_counts(fact: DataFrame, counts: DataFrame, key: str = KEY) -> DataFra
     fact add no rows.
     """
     extra = [c for c in counts.columns if c != key]
-    joined = fact.join(counts, on=[key], how="left")
+    joined = fact.join(_own_shuffle(counts, [key]), on=[key], how="left")
     return joined.select(*fact.columns, *extra)
 
 
+def _own_shuffle(aggregated: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows with text keys derived anew, so that a join shuffles them once more.
+
+    An aggregate that is joined in the stage that computes it keeps Spark from splitting the other
+    side's hot keys; the extra shuffle moves one small row per key.
+    """
+    text = {c for c, kind in aggregated.dtypes if kind == "string"}
+    return aggregated.withColumns({k: F.concat(F.col(k), F.lit("")) for k in keys if k in text})
+
+
 def update_by_key(
     target: DataFrame,
     updates: DataFrame,
@@ -126,8 +119,7 @@ def update_by_key(
 
     Never inserts or deletes: unmatched target rows, rows with a NULL key and update rows that
     match nothing leave the target as it was. A match marker, not ``coalesce``, decides, so an
-    update value of NULL still overwrites. ``updates`` must be unique by ``keys``; use
-    :func:`check_unique` first when that is not known. ``matched_column`` names an extra
+    update value of NULL still overwrites. ``updates`` must be unique by ``keys``. ``matched_column`` names an extra
     boolean output column telling which rows were updated.
     """
     columns = list(columns)
@@ -136,7 +128,7 @@ def update_by_key(
     staged = updates.select(
         *keys, *[F.col(c).alias(f"__new_{c}") for c in columns], F.lit(True).alias(marker)
     )
-    joined = target.join(staged, on=keys, how="left")
+    joined = target.join(_own_shuffle(staged, keys), on=keys, how="left")
     matched = F.col(marker).isNotNull()
     out = [
         F.when(matched, F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c) if c in columns else F.col(c)
@@ -147,18 +139,6 @@ def update_by_key(
     return joined.select(*out)
 
 
-def check_unique(updates: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
-    """Raise when two different update rows share a key; return the distinct updates.
-
-    Identical repeats are merged. This runs one aggregation job.
-    """
-    distinct = updates.distinct()
-    clashes = distinct.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
-    if clashes:
-        raise ValueError(f"conflicting updates for key {clashes[0][: len(keys)]}")
-    return distinct
-
-
 def new_measure(fact: DataFrame, counts: DataFrame, count_column: str, measure: str, key: str = KEY) -> DataFrame:
     """The value each fact key gets in a refresh: its count, or 0 when it has none.
 
@@ -184,20 +164,6 @@ def new_measures(fact: DataFrame, measures: Sequence[tuple[DataFrame, str, str]]
     return out.select(key, *values)
 
 
-def refresh_measure(fact: DataFrame, counts: DataFrame, count_column: str, measure: str, key: str = KEY) -> DataFrame:
-    """Replace ``measure`` by the count of each fact row's key, or 0 when it has none.
-
-    Rows with a NULL key keep their old value; every row stays once and no row is added. The
-    count replaces the old value rather than adding to it, so a refresh is idempotent. This is
-    the one-join form; jobs that stage the new values use :func:`new_measure` and
-    :func:`update_by_key`.
-    """
-    joined = fact.join(counts.select(key, count_column), on=[key], how="left")
-    value = F.when(F.col(key).isNotNull(), F.coalesce(F.col(count_column), F.lit(0)).cast("bigint"))
-    out = [value.otherwise(F.col(c)).alias(c) if c == measure else F.col(c) for c in fact.columns]
-    return joined.select(*out)
-
-
 def null_default(df: DataFrame, column: str, value: object = 0) -> DataFrame:
     """``column`` with NULL replaced by ``value``; other values and the type are unchanged."""
     return df.withColumn(column, F.coalesce(F.col(column), F.lit(value).cast(df.schema[column].dataType)))

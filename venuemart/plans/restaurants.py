@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from venuemart.runtime import file_system
 from venuemart.operators.business import (
     RESTAURANT_TERM,
     ambience_flags,
@@ -155,11 +156,20 @@ class RestaurantJob:
         return self.read(STAGES[-1], check_empty=False)
 
     def last_complete_stage(self) -> int:
-        """Index of the last stage holding rows, or -1 when there is none."""
-        for index in range(len(STAGES) - 1, -1, -1):
-            if self.read(STAGES[index]) is not None:
-                return index
-        return -1
+        """Index of the last stage that is complete and belongs to the latest run; -1 if there is none.
+
+        A stage is complete once Spark has marked its write as ended. A stage older than one before
+        it was left by an earlier run.
+        """
+        last, written = -1, 0
+        for index, stage in enumerate(STAGES):
+            fs, marker = file_system(self.spark, f"{self.location(stage)}/_SUCCESS")
+            if fs.exists(marker):
+                time = fs.getFileStatus(marker).getModificationTime()
+                if time < written:
+                    break
+                last, written = index, time
+        return last
 
     def resume(self, businesses: DataFrame | None = None) -> DataFrame | None:
         """Continue from the last complete stage; earlier stages are left untouched.

@@ -103,11 +103,11 @@ def star_schema_load(
     """End to end: final restaurants, the three dimensions, then both refreshes of fact.
 
     The dimensions are loaded before the refreshes and use only fact's keys. Both counts are
-    applied in one keyed update, so fact is rewritten once. Returns fact read back.
+    applied in one keyed update, so fact is rewritten once. Without any restaurant the dimensions get
+    no rows and the counts are refreshed all the same. Returns fact read back.
     """
     final = restaurant_job.run(businesses)
-    if final is None:
-        raise RuntimeError(f"restaurant job stopped: {restaurant_job.reports[-1].reason}")
-    load_dimensions(tables, tables.read("fact"), final, skip_existing=skip_existing)
+    if final is not None:
+        load_dimensions(tables, tables.read("fact"), final, skip_existing=skip_existing)
     refresh_all_counts(tables, checkins, tips)
     return tables.read("fact")

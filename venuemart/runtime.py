@@ -7,32 +7,17 @@ take a fresh folder below it for each run, so two runs never share or clear each
 
 from __future__ import annotations
 
-import logging
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-log = logging.getLogger(__name__)
-
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared folder of the cluster, as set in ``spark.checkpoint.dir``.
-
-    A local session without the setting gets a fresh temporary folder, which is then also used
-    for ``DataFrame.checkpoint``. A cluster session without it is refused: a machine-local
-    folder would not be visible to the other executors.
-    """
+    """The shared folder of the cluster, as set in ``spark.checkpoint.dir`` when the session was built."""
     folder = spark.conf.get("spark.checkpoint.dir", None)
-    if folder:
-        return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="venuemart-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    log.info("spark.checkpoint.dir was unset; using %s", folder)
-    return folder
+    if not folder:
+        raise RuntimeError("build the session with spark.checkpoint.dir naming a folder that all executors share")
+    return folder.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -41,6 +26,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark) + "/checkpoints")
 
 
+def file_system(spark: SparkSession, location: str) -> tuple:
+    """The Hadoop file system that holds ``location``, and its path there.
+
+    This uses the JVM behind the session, so it needs a classic (non-Connect) session.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A folder below the shared folder that no earlier run has used."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
@@ -49,15 +44,16 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
 MIB = 1024 * 1024
 
 
-def cluster_settings(input_bytes: int, cores: int, partition_bytes: int = 128 * MIB) -> dict[str, str]:
-    """Session settings for running the jobs over ``input_bytes`` of exports on ``cores`` cores.
+def cluster_settings(shuffled_bytes: int, cores: int, partition_bytes: int = 128 * MIB) -> dict[str, str]:
+    """Session settings for batch jobs that shuffle about ``shuffled_bytes`` on ``cores`` cores.
 
-    Shuffle partitions are sized so each holds about ``partition_bytes`` of input (at least two
-    per core); adaptive execution coalesces small ones, splits skewed join partitions and picks
-    broadcast joins from measured sizes. Streaming state goes to RocksDB, which spills to disk
-    instead of holding every business's running count in executor memory.
+    What the jobs shuffle is keys and counts, a small part of the exports. Partitions hold about
+    ``partition_bytes`` each, but there are at least two and at most ten per core: every map task
+    writes a block for each of them, so their number must not grow with the input alone. Adaptive
+    execution coalesces small ones, splits skewed join partitions and picks broadcast joins from
+    measured sizes.
     """
-    partitions = max(2 * cores, -(-input_bytes // partition_bytes))
+    partitions = min(max(2 * cores, -(-shuffled_bytes // partition_bytes)), 10 * cores)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -65,6 +61,17 @@ def cluster_settings(input_bytes: int, cores: int, partition_bytes: int = 128 *
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
+    }
+
+
+def stream_settings(cores: int) -> dict[str, str]:
+    """Session settings for the streams: one state store per core, at most 1000, kept in RocksDB.
+
+    The number of stores is fixed by a stream's first batch, and each store takes part in every
+    batch, however small. RocksDB spills to disk instead of holding all running counts in memory.
+    """
+    return {
+        "spark.sql.shuffle.partitions": str(min(cores, 1000)),
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),

@@ -65,11 +65,26 @@ def read_csv(
     return reader.csv(path)
 
 
-def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write JSON lines, one file per partition; NULL fields are left out of each object."""
-    df.write.mode(mode).json(path)
+def write_json(df: DataFrame, path: str, mode: str = "overwrite", rows_per_file: int = 0) -> None:
+    """Write JSON lines; NULL fields are left out of each object.
+
+    A partition gives one file, or several of at most ``rows_per_file`` rows.
+    """
+    df.write.mode(mode).option("maxRecordsPerFile", rows_per_file).json(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write CSV with a header, quoting fields that need it and doubling inner quotes."""
-    df.write.mode(mode).option("header", True).option("escape", '"').option("quoteAll", False).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", rows_per_file: int = 0) -> None:
+    """Write CSV with a header; every field quoted, inner quotes doubled, spaces kept.
+
+    A partition gives one file, or several of at most ``rows_per_file`` rows.
+    """
+    (
+        df.write.mode(mode)
+        .option("header", True)
+        .option("quoteAll", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("maxRecordsPerFile", rows_per_file)
+        .csv(path)
+    )

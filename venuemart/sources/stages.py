@@ -24,12 +24,12 @@ class StageMissing(Exception):
     """A step's input stage is absent or holds no rows."""
 
 
-def write_stage(df: DataFrame, location: str, format: str = "parquet", single_file: bool = False) -> None:
-    """Replace the stage at ``location`` with the rows of ``df``."""
+def write_stage(df: DataFrame, location: str, format: str = "parquet", single_file: bool = False, rows_per_file: int = 0) -> None:
+    """Replace the stage at ``location`` with the rows of ``df``, in files of at most ``rows_per_file`` rows if set."""
     if format not in FORMATS:
         raise ValueError(f"unknown stage format {format!r}")
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").format(format).save(location)
+    out.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).format(format).save(location)
 
 
 def read_stage(

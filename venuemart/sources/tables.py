@@ -8,10 +8,8 @@ Two stores share one interface, so the jobs do not care where the warehouse live
   in the database by Spark's parallel writer and applied there by one ``UPDATE``/``MERGE``.
 
 Overwriting a table from a plan that still reads it would leave the table empty. The Parquet
-store therefore first materialises such a plan with a reliable checkpoint in the cluster's
-shared folder, which also cuts the lineage, so a lost executor does not send the recomputation
-back to files that are being replaced. Over JDBC, keyed updates go through a staging table for
-the same reason.
+store therefore writes a new version of the table beside the old one. Over JDBC, keyed updates go
+through a staging table for the same reason.
 """
 
 from __future__ import annotations
@@ -19,13 +17,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from venuemart.operators.star import update_by_key as update_rows
-from venuemart.runtime import ensure_checkpoint_dir
+from venuemart.runtime import ensure_checkpoint_dir, file_system
 
 
 def null_safe_anti_join(rows: DataFrame, existing: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -38,45 +35,56 @@ def null_safe_anti_join(rows: DataFrame, existing: DataFrame, columns: Sequence[
 
 
 class FolderTables:
-    """Tables stored as Parquet folders ``<root>[/<schema>]/<name>``."""
+    """Tables stored as Parquet folders ``<root>[/<schema>]/<name>/v<number>``.
+
+    Replacing a table writes its next version. Spark adds the ``_SUCCESS`` marker when a write has
+    ended, and the latest version with a marker is the table; so a write that fails, or is cut off,
+    leaves the table as it was, and a plan may read the table that it replaces. Plans made before
+    keep reading the version they saw: the last two stay, and older ones go if this store wrote
+    them itself.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._written: dict[str, list[str]] = {}
 
-    def location(self, name: str) -> str:
+    def _folder(self, name: str) -> str:
         base = f"{self.root}/{self.schema}" if self.schema else self.root
         return f"{base}/{name}"
 
+    def _versions(self, name: str) -> tuple[int, int]:
+        """The numbers of the latest complete version and of the latest one at all; 0 for none."""
+        fs, path = file_system(self.spark, self._folder(name))
+        numbers = [int(f.getPath().getName()[1:]) for f in fs.listStatus(path)] if fs.exists(path) else []
+        whole = [n for n in numbers if fs.exists(path.suffix(f"/{_version(n)}/_SUCCESS"))]
+        return max(whole, default=0), max(numbers, default=0)
+
+    def location(self, name: str) -> str:
+        """The folder of the table's current version."""
+        return f"{self._folder(name)}/{_version(self._versions(name)[0])}"
+
     def in_schema(self, schema: str) -> FolderTables:
         """The same store, addressing the tables of another schema."""
         return FolderTables(self.spark, self.root, schema)
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.location(name)).schema
-            return True
-        except AnalysisException:
-            return False
+        return self._versions(name)[0] > 0
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.location(name))
 
-    def _materialize_if_reading(self, df: DataFrame, name: str) -> DataFrame:
-        if not self.exists(name):
-            return df
-        target = {f.split("?")[0] for f in self.read(name).inputFiles()}
-        if target.intersection(df.inputFiles()):
-            ensure_checkpoint_dir(self.spark)
-            return df.checkpoint(eager=True)
-        return df
-
     def overwrite(self, df: DataFrame, name: str) -> None:
         """Replace the table's contents; creates it when absent."""
-        df = self._materialize_if_reading(df, name)
-        df.write.mode("overwrite").parquet(self.location(name))
+        folder = f"{self._folder(name)}/{_version(self._versions(name)[1] + 1)}"
+        df.write.parquet(folder)
+        written = self._written.setdefault(name, [])
+        written.append(folder)
+        while len(written) > 2:
+            fs, path = file_system(self.spark, written.pop(0))
+            fs.delete(path, True)
 
     def append(self, df: DataFrame, name: str, skip_existing: bool = False) -> None:
         """Append rows, creating the table when absent.
@@ -84,9 +92,11 @@ class FolderTables:
         With ``skip_existing`` only rows that the table does not already hold are appended
         (NULL matching NULL), so running a load twice leaves each row once.
         """
-        if skip_existing and self.exists(name):
+        if not self.exists(name):
+            self.overwrite(df, name)
+            return
+        if skip_existing:
             df = null_safe_anti_join(df, self.read(name), df.columns)
-            df = self._materialize_if_reading(df, name)
         df.write.mode("append").parquet(self.location(name))
 
     def apply_staged(
@@ -104,15 +114,19 @@ class FolderTables:
     ) -> int:
         """Overwrite ``columns`` of rows whose ``keys`` match an update row; return their number.
 
-        ``updates`` must be unique by ``keys``. No row is inserted or deleted.
+        ``updates`` must be unique by ``keys``. No row is inserted or deleted. The rows are counted
+        while the new version is written.
         """
         target = self.read(name)
         updated = update_rows(target, updates, list(columns), keys, matched_column="__venuemart_hit")
-        ensure_checkpoint_dir(self.spark)
-        updated = updated.checkpoint(eager=True)
-        n = updated.where(F.col("__venuemart_hit")).count()
-        updated.select(*target.columns).write.mode("overwrite").parquet(self.location(name))
-        return n
+        hits = Observation()
+        updated = updated.observe(hits, F.count_if("__venuemart_hit").alias("updated"))
+        self.overwrite(updated.select(*target.columns), name)
+        return hits.get["updated"]
+
+
+def _version(number: int) -> str:
+    return f"v{number:08d}"
 
 
 def quote_identifier(name: str) -> str:
@@ -201,11 +215,10 @@ class JdbcTables:
         )
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.jdbc(self.url, self.qualified(name), properties=self.properties).schema
-            return True
-        except Exception:
-            return False
+        """Whether the database's catalogue lists the table; a failed connection raises an error."""
+        schema = f"table_schema = '{self.schema}' AND " if self.schema else ""
+        found = f"(SELECT 1 AS found FROM information_schema.tables WHERE {schema}table_name = '{name}') AS t"
+        return not self.spark.read.jdbc(self.url, found, properties=self.properties).isEmpty()
 
     def _writer(self, df: DataFrame):
         types = ", ".join(f"{quote_identifier(c)} {t}" for c, t in self.column_types.items() if c in df.columns)

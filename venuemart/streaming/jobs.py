@@ -29,11 +29,16 @@ from venuemart.schemas import TABLES
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """An exported table as a stream: ``<name>*.parquet`` files arriving in ``folder``."""
-    reader = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """An exported table as a stream: ``<name>.parquet`` and later ``<name>-*.parquet`` in ``folder``.
+
+    Each of them is a file or a folder of part files. A table that isn't there raises an error.
+    """
+    path = f"{folder}/{{{name}.parquet,{name}-*.parquet}}"
+    spark.read.schema(TABLES[name]).parquet(path)
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def tip_count_updates(tips: DataFrame) -> DataFrame:
