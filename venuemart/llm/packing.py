@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from venuemart.llm.shared import stored, worker_copy
 
-CACHE = 600_000  # words remembered by a worker
+CACHE = 300_000  # words remembered by a worker
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BEFORE_SPACE = re.compile(r" (?=\s|$)")
 SEPARATOR = bytes(4)  # id 0 ends a document

@@ -20,7 +20,7 @@ from venuemart.llm.shared import worker_copy
 
 SPACE = "▁"  # stands for a space in the pieces
 UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-CACHE = 800_000  # units remembered by a worker
+CACHE = 300_000  # units remembered by a worker
 UNKNOWN_PENALTY = 10  # below the lowest score of the vocabulary
 
 

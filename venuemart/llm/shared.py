@@ -17,16 +17,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-_COPIES: dict[type, tuple] = {}
+_COPY: list[tuple] = []
 
 
 def worker_copy(kind: type, *arguments):
     """The object ``kind(*arguments)``, made once by each Python worker.
 
     Workers outlive tasks; so what the object has looked up stays known to later tasks. Only the
-    latest object of each kind is kept.
+    latest object is kept, which bounds what a worker holds after a job.
     """
-    kept = _COPIES.get(kind)
-    if kept is None or kept[0] != arguments:
-        kept = _COPIES[kind] = arguments, kind(*arguments)
-    return kept[1]
+    if not _COPY or _COPY[0][0] != (kind, arguments):
+        _COPY[:] = [((kind, arguments), kind(*arguments))]
+    return _COPY[0][1]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from venuemart.llm.shared import stored, worker_copy
 
 WORD = re.compile(r"\w+")
-CACHE = 800_000  # words remembered by a worker
+CACHE = 300_000  # words remembered by a worker
 BLOCK_TEXTS, BLOCK_CHARS = 1024, 4_000_000  # most texts and characters in a block, on average
 SLAB = 4096  # n-grams compared at once
 

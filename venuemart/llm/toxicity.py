@@ -22,7 +22,7 @@ from venuemart.llm.samples import labelled_texts
 WORD = re.compile(r"\w+")
 END = "$"  # closes a whole word; a term without it is a stem
 CONTEXT = 80  # characters on either side of a hit
-CACHE = 500_000  # words and automaton states remembered by a task
+CACHE = 300_000  # words and automaton states remembered by a task
 #: Words that introduce somebody else's words, in the languages of the corpus.
 REPORTING = "said says wrote quote quoted called sagte schrieb zitat dijo escribió cita dit écrit citation".split()
 OPENS = re.compile(r"""["“„«][^"”»]*$""")
