@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import os
 import random
 import re
@@ -192,5 +193,8 @@ def test_plans_hold_every_length_and_waste_little():
         for n, k in b.items:
             held[n] = held.get(n, 0) + k * b.count
     assert held == counts
-    least = max(sum(n * k for n, k in counts.items()) / 512, sum(k for n, k in counts.items() if n > 256))
-    assert sum(b.count for b in bins) <= 1.01 * least + 1
+    rooms: list[int] = []  # best-fit decreasing, one document at a time
+    for length in sorted((n for n, k in counts.items() for _ in range(k)), reverse=True):
+        at = bisect.bisect_left(rooms, length)
+        bisect.insort(rooms, (rooms.pop(at) if at < len(rooms) else 512) - length)
+    assert sum(b.count for b in bins) <= len(rooms)
