@@ -20,7 +20,7 @@ from venuemart.llm.shared import worker_copy
 
 SPACE = "▁"  # stands for a space in the pieces
 UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-CACHE = 300_000  # units remembered by a worker
+CACHE = 800_000  # units remembered by a worker
 UNKNOWN_PENALTY = 10  # below the lowest score of the vocabulary
 
 
@@ -39,6 +39,7 @@ class Vocabulary:
         self.unknown = min((s for s, p in zip(self.scores, pieces, strict=True) if p), default=0) - UNKNOWN_PENALTY
         self.longest = max(map(len, pieces), default=1) or 1
         self.letters = frozenset(p for p in pieces if len(p) == 1)
+        self.neighbours = frozenset(pair for p in pieces for pair in zip(p, p[1:], strict=False))
         self._automaton = None
 
     @classmethod
@@ -80,6 +81,13 @@ class Vocabulary:
             own.sort()
         return found
 
+    def parts(self, unit: str) -> list[str]:
+        """The unit, cut between characters that stand side by side in no piece."""
+        if self.neighbours.issuperset(zip(unit, unit[1:], strict=False)):
+            return [unit]
+        cuts = [at for at, pair in enumerate(zip(unit, unit[1:], strict=False), 1) if pair not in self.neighbours]
+        return [unit[a:b] for a, b in zip([0, *cuts], [*cuts, len(unit)], strict=True)]
+
     def bytes_of(self, character: str) -> list[int]:
         """The byte pieces of a character that has no piece."""
         return [self.byte_ids[b] for b in character.encode("utf-8", "replace")]
@@ -104,7 +112,8 @@ class PieceCounter(dict):
     def __missing__(self, unit: str) -> int:
         if len(self) > CACHE:
             self.clear()
-        count = self._count(unit)
+        parts = self.vocabulary.parts(unit)
+        count = self._count(unit) if len(parts) == 1 else sum(map(self.__getitem__, parts))
         if len(unit) <= 64:
             self[unit] = count
         return count

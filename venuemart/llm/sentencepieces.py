@@ -39,9 +39,13 @@ class PieceEncoder(dict):
     def __missing__(self, unit: str) -> bytes:
         if len(self) > CACHE:
             self.clear()
-        quick = self.vocabulary.letters.issuperset(unit)
-        ids = self._quick(unit) if quick else self.trace(unit, *self.scores(unit, np.zeros(1)), len(unit))[1]
-        found = struct.pack(f"<{len(ids)}i", *ids)
+        parts = self.vocabulary.parts(unit)
+        if len(parts) > 1:
+            found = b"".join(map(self.__getitem__, parts))
+        else:
+            quick = self.vocabulary.letters.issuperset(unit)
+            ids = self._quick(unit) if quick else self.trace(unit, *self.scores(unit, np.zeros(1)), len(unit))[1]
+            found = struct.pack(f"<{len(ids)}i", *ids)
         if len(unit) <= 64:
             self[unit] = found
         return found
