@@ -7,6 +7,7 @@ import pytest
 from tests.conftest import assert_same_bag, rows_of, sql_rows
 from venuemart.queries import business as b
 from venuemart.queries import jobs as j
+from venuemart.queries import reports as r
 from venuemart.queries import star as s
 from venuemart.queries import streams as st
 from venuemart.queries import users as u
@@ -61,6 +62,10 @@ CASES = {
     "dim_attributes_load": (j.dim_attributes_load, j.DIM_ATTRIBUTES_LOAD_SQL),
     "dimension_reload_skip_existing": (j.dimension_reload_skip_existing, j.DIMENSION_RELOAD_SKIP_EXISTING_SQL),
     "user_tables_publish": (j.user_tables_publish, j.USER_TABLES_PUBLISH_SQL),
+    "warehouse_audit": (r.warehouse_audit, r.WAREHOUSE_AUDIT_SQL),
+    "restaurant_activity_report": (r.restaurant_activity_report, r.RESTAURANT_ACTIVITY_REPORT_SQL),
+    "rating_history": (r.rating_history, r.RATING_HISTORY_SQL),
+    "checkin_busy_hours": (r.checkin_busy_hours, r.CHECKIN_BUSY_HOURS_SQL),
     "tip_counts_stream": (st.tip_counts_stream, st.TIP_COUNTS_STREAM_SQL),
     "checkin_counts_stream": (st.checkin_counts_stream, st.CHECKIN_COUNTS_STREAM_SQL),
     "review_normalize_stream": (st.review_normalize_stream, st.REVIEW_NORMALIZE_STREAM_SQL),
@@ -75,6 +80,15 @@ def test_query_matches_sql(name, spark, sf_small, duck):
     assert_same_bag(rows_of(df, columns), sql_rows(duck, sql, columns))
 
 
+def test_new_warehouse_has_one_key_per_place_and_flags(spark, sf_small, duck):
+    built = r.warehouse_build(spark, sf_small)
+    columns = [c for c in built.columns if c not in ("geography_id", "ambience_id", "attributes_id")]
+    assert_same_bag(rows_of(built, columns), sql_rows(duck, r.WAREHOUSE_ROWS_SQL, columns))
+    for key, *values in r.DIMENSIONS.values():
+        pairs = {(row[0], tuple(row[1:])) for row in built.select(key, *values).collect()}
+        assert len(pairs) == len({k for k, _ in pairs}) == len({v for _, v in pairs})
+
+
 def test_preview_rows_is_first_twenty_in_order(spark, sf_small, duck):
     df = s.preview_rows(spark, sf_small)
     got = [tuple(r) for r in df.collect()]
