@@ -82,6 +82,21 @@ def fit_lists(sample: np.ndarray, longest: float, lists: int, k: int, recall: fl
     return index
 
 
+def choose_lists(sample: np.ndarray, longest: float, count: int, k: int, recall: float) -> Lists:
+    """Lists in the number that suits ``count`` vectors like the sample.
+
+    More lists are taken only if a query then meets a fifth fewer vectors at least. Vectors without
+    clusters gain nothing from them: a query probes the same share, and finds ``k`` more in every list.
+    """
+    best = fit_lists(sample, longest, max(1, min(16, count // 500)), k, recall)
+    for lists in (64, 256, 1024):
+        if lists <= count // 500:
+            finer = fit_lists(sample, longest, lists, k, recall)
+            if finer.probes / len(finer.centres) < 0.8 * best.probes / len(best.centres):
+                best = finer
+    return best
+
+
 def scan(turned: np.ndarray, queries: np.ndarray, k: int) -> list[np.ndarray]:
     """For each query the positions of the candidates that may be among its ``k`` nearest."""
     count, size = turned.shape
@@ -126,7 +141,7 @@ def nearest(
     if not count:
         return rows.select(*[F.lit(0).cast(t).alias(n) for n, t in _COLUMNS]).where("false")
     some = rows.orderBy(F.xxhash64("id")).limit(sample).select("vector").toArrow()
-    index = fit_lists(matrix(some["vector"]), longest, max(1, min(1024, count // 2000)), k, recall)
+    index = choose_lists(matrix(some["vector"]), longest, count, k, recall)
 
     @F.arrow_udf("bigint")
     def home(batch: pa.Array) -> pa.Array:
