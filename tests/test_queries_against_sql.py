@@ -68,6 +68,7 @@ CASES = {
     "checkin_busy_hours": (r.checkin_busy_hours, r.CHECKIN_BUSY_HOURS_SQL),
     "tip_counts_stream": (st.tip_counts_stream, st.TIP_COUNTS_STREAM_SQL),
     "checkin_counts_stream": (st.checkin_counts_stream, st.CHECKIN_COUNTS_STREAM_SQL),
+    "live_ratings_stream": (st.live_ratings_stream, st.LIVE_RATINGS_STREAM_SQL),
     "review_normalize_stream": (st.review_normalize_stream, st.REVIEW_NORMALIZE_STREAM_SQL),
 }
 

@@ -160,3 +160,19 @@ def test_streams_read_tables_of_one_file_and_of_many(spark, parts):
     assert spark.read.parquet(f"{run}/review").count() == read_table(spark, source, "reviews").count()
     with pytest.raises(AnalysisException):
         stream_table(spark, folder, "members")
+
+
+def test_ratings_count_a_review_once_across_restarts(spark, tmp_path):
+    from venuemart.schemas import TABLES
+    from venuemart.streaming.jobs import rating_updates, read_ratings, start_running_counts, stream_table
+
+    def deliver(name, *rows):
+        full = [(i, "u", b, stars, 0, 0, 0, "text", "junk") for i, b, stars in rows]
+        spark.createDataFrame(full, "review_id string, user_id string, business_id string, stars double, useful long, "
+                              "funny long, cool long, text string, date string").select(TABLES["reviews"].names).write.parquet(f"{tmp_path}/in/{name}.parquet")
+        ratings = rating_updates(stream_table(spark, f"{tmp_path}/in", "reviews"))
+        start_running_counts(ratings, f"{tmp_path}/out", f"{tmp_path}/progress").awaitTermination()
+        return {tuple(r) for r in read_ratings(spark, f"{tmp_path}/out").collect()}
+
+    assert deliver("reviews", ("1", "a", 4.0), ("1", "a", 4.0), ("2", "b", None), ("3", None, 1.0)) == {("a", 1, 4.0), ("b", 1, None)}
+    assert deliver("reviews-2", ("1", "a", 4.0), ("4", "a", 2.0)) == {("a", 2, 3.0), ("b", 1, None)}

@@ -14,6 +14,8 @@ from venuemart.queries.users import NORMALIZE_REVIEWS_SQL
 from venuemart.runtime import new_run_folder
 from venuemart.streaming.jobs import (
     checkin_count_updates,
+    rating_updates,
+    read_ratings,
     read_running_counts,
     start_review_append,
     start_running_counts,
@@ -52,3 +54,17 @@ def review_normalize_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 REVIEW_NORMALIZE_STREAM_SQL = NORMALIZE_REVIEWS_SQL
+
+
+def live_ratings_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Review count and mean stars of each business, as reviews arrive; repeated deliveries count once."""
+    run = new_run_folder(spark, "ratings-stream")
+    ratings = rating_updates(stream_table(spark, sf_dir, "reviews"))
+    start_running_counts(ratings, f"{run}/ratings", f"{run}/progress").awaitTermination()
+    return read_ratings(spark, f"{run}/ratings")
+
+
+LIVE_RATINGS_STREAM_SQL = """
+WITH once AS (SELECT DISTINCT review_id, business_id, stars FROM reviews WHERE business_id IS NOT NULL)
+SELECT business_id, count(*) AS reviews, avg(stars) AS stars FROM once GROUP BY business_id
+"""

@@ -53,6 +53,22 @@ def checkin_count_updates(checkins: DataFrame) -> DataFrame:
     return rows.groupBy("business_id").agg(F.sum(count_tokens("date")).alias("nbchekin_temp"))
 
 
+def rating_updates(reviews: DataFrame) -> DataFrame:
+    """Running ``rating`` (number of reviews, mean stars) per business; a ``review_id`` counts once.
+
+    A copy may arrive however late, so the ids seen are kept for good, in the state store.
+    """
+    once = reviews.where("business_id IS NOT NULL").select("review_id", "business_id", "stars").dropDuplicates(["review_id"])
+    rating = F.struct(F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("stars"))
+    return once.groupBy("business_id").agg(rating.alias("rating"))
+
+
+def read_ratings(spark: SparkSession, changelog: str) -> DataFrame:
+    """The current number of reviews and mean stars of each business."""
+    latest = read_running_counts(spark, changelog, "business_id", "rating", "struct<reviews: bigint, stars: double>")
+    return latest.select("business_id", "rating.*")
+
+
 def _start(stream: DataFrame, checkpoint: str, sink, once: bool, name: str | None) -> StreamingQuery:
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     if name:
