@@ -17,7 +17,7 @@ from venuemart.llm.pii import base_spans, find_spans, fit_passages, luhn, redact
 from venuemart.llm.quality import fit_classifier, quality_score
 from venuemart.llm.recurrent import GRU, LSTM
 from venuemart.llm.sentencepieces import decode, encode
-from venuemart.llm.toxicity import FuzzyLexicon, fit_model, toxicity_score
+from venuemart.llm.toxicity import FuzzyLexicon, ToxicityModel, fit_model, toxicity_score
 
 WORDS = "river stone table green walk seven paper light house winter small bread".split()
 ODD = [None, "", " ", "\n", "a", "  two  spaces ", "é😀 x", "word " * 9000, "x" * 70_000]
@@ -82,6 +82,18 @@ def test_toxicity_finds_abuse_and_spares_quotation(spark):
     assert all(0 <= r[0] < 0.5 for r in rows)
 
 
+def test_toxicity_of_long_texts_follows_their_passages():
+    """Stray hits far apart do not add up; abuse in one place, or all over, tells at any length."""
+    model = ToxicityModel(FuzzyLexicon({"rotten$": 0, "vermin$": 0, "filth$": 0}), {"rotten$": 4.0, "vermin$": 4.0, "filth$": 4.0})
+    model.base, model.without = -3.0, -5.0
+    clean, abuse = "river stone " * 3000, "you rotten vermin, you filth "
+    assert model.score(f"{clean}rotten {clean}vermin {clean}filth {clean}") < 0.5
+    assert model.score(clean + abuse + clean) > 0.9
+    assert model.score("rotten " * 9000) == pytest.approx(model.score("rotten"))
+    edge = "x " * 1010  # the abuse lies across the middle of a passage
+    assert model.score(edge + abuse + edge) > 0.9
+
+
 def test_language_of_held_out_texts_and_of_none(spark):
     other = "fluß straße über schön grün zwölf käse hören müde".split()
     rows = [(i, t, "en", 1) for i, t in enumerate(sentences(80, WORDS))] + [(100 + i, t, "de", 1) for i, t in enumerate(sentences(80, other))]

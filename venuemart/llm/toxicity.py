@@ -5,6 +5,8 @@ not. It is a trie; walking a word through the trie and a Levenshtein automaton a
 that the word spells within an edit. The pairs of trie node and edits that the walk can be in are
 turned into single states as they are met, so that a word costs one table look-up per letter.
 A hit inside quotation marks, or just after a reporting word, counts for less than open abuse.
+Hits are weighed within passages, and a text is as toxic as its passages are on average of their
+odds: one abusive passage tells in a long text, while stray hits far from each other do not add up.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from venuemart.llm.samples import labelled_texts
 WORD = re.compile(r"\w+")
 END = "$"  # closes a whole word; a term without it is a stem
 CONTEXT = 80  # characters on either side of a hit
+PASSAGE = 2048  # characters within which hits add up; each passage starts in the middle of the one before
 CACHE = 300_000  # words and automaton states remembered by a task
 #: Words that introduce somebody else's words, in the languages of the corpus.
 REPORTING = "said says wrote quote quoted called sagte schrieb zitat dijo escribió cita dit écrit citation".split()
@@ -128,8 +131,9 @@ class FuzzyLexicon:
 
 
 class ToxicityModel:
-    """Log odds of the text being toxic: a base, plus what each different word that hits says.
+    """Log odds of a passage being toxic: a base, plus what each different word that hits says.
 
+    The odds of a text are the mean of its passages' odds, so that they do not grow with its length.
     ``weights`` has the log-likelihood ratio of each term; ``misspelt`` and ``quoted`` are the
     shares of it that a misspelling and a hit in somebody else's words keep.
     """
@@ -152,13 +156,19 @@ class ToxicityModel:
         ]
 
     def score(self, text: str | None) -> float:
-        said: dict[str, float] = {}
+        half = PASSAGE // 2
+        last = max(0, -(-len(text or "") // half) - 2)
+        passages: dict[int, dict[str, float]] = {}
         for start, end, term, edits, quoted in self.hits(text):
             weight = self.weights[term] * (self.misspelt if edits else 1) * (self.quoted if quoted else 1)
             word = text[start:end]
-            said[word] = max(said.get(word, 0.0), weight)
-        odds = self.base + sum(said.values()) if said else self.without
-        return 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
+            for at in {max(0, start // half - 1), min(last, start // half)}:
+                said = passages.setdefault(at, {})
+                said[word] = max(said.get(word, 0.0), weight)
+        odds = (last + 1 - len(passages)) * math.exp(self.without)
+        odds += sum(math.exp(min(30.0, self.base + sum(said.values()))) for said in passages.values())
+        odds /= last + 1
+        return odds / (1 + odds)
 
 
 def _quoted(text: str, start: int, end: int) -> bool:
