@@ -44,6 +44,20 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates(docs.where("false")).count() == one_of_each_class(docs.where("false")).count() == 0
 
 
+def test_classes_stay_apart_where_ids_are_null_or_repeated(spark):
+    texts = ["red stone wall", "green river bank", "blue winter light", "seven paper boats"]
+    ids = [None, None, 5, 5]
+    rows = [*zip(ids, texts, strict=True), (None, "Red stone, wall!"), (5, "seven paper boats"), (9, "blue winter light"), (None, None), (None, "\u0301")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    keys: dict[str, set] = {}
+    for r in near_duplicates(docs).join(docs.selectExpr("md5(text) text_key", "text").distinct(), "text_key").collect():
+        keys.setdefault(r["class_key"], set()).add(r["text"].lower().replace(",", "").replace("!", ""))
+    assert sorted(map(sorted, keys.values())) == sorted([t] for t in [*texts, "\u0301"])
+    kept = one_of_each_class(docs).collect()
+    assert sorted((r["text"] or "").lower().replace(",", "").replace("!", "") for r in kept) == sorted([*texts, "", "\u0301"])
+    assert sorted(r["doc_id"] or 0 for r in kept) == [0, 0, 0, 0, 5, 5]
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     roots = {r["node"]: r["root"] for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}

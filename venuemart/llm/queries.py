@@ -78,7 +78,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class and number of links of every document."""
-    return near_duplicates(table(spark, folder, "documents")).select("doc_id", "class_id", "links")
+    return near_duplicates(table(spark, folder, "documents")).select("doc_id", "class_id", "links", "class_key")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -184,7 +184,8 @@ def near_duplicates(
     Two texts are linked if the Jaccard similarity of their sets of word n-grams is at least
     ``similarity``. Columns: the id, ``text_key`` (md5 of the text), ``class_id`` (the least id of
     all documents in the class) and ``links`` (the number of other documents linked to this one,
-    copies included). A NULL text, or one without words, is a class of its own without links.
+    copies included), and ``class_key``, which tells classes apart whose least ids are equal or NULL.
+    A NULL text, or one without words, is a class of its own without links; its ``class_key`` is NULL.
     """
     bands, rows = banding(similarity, recall)
     shingler = Shingler(words, bands * rows)
@@ -225,24 +226,25 @@ def near_duplicates(
     classes = components(compared.select(F.col("node").alias("a"), F.col("low").alias("b")))
     found = sets.select("node", "same", "copies", "id").join(links, "node", "left").join(classes, "node", "left")
     found = found.withColumn("root", F.coalesce("root", "node"))
-    names = found.groupBy("root").agg(F.min("id").alias("class_id"))
-    found = found.join(names, "root").select("same", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"))
+    names = found.groupBy("root").agg(F.min("id").alias("class_id"), F.min("same").alias("class_key"))
+    found = found.join(names, "root").select("same", "class_id", "class_key", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"))
     alone = signed.where("same is null").select("id", "text_key", F.col("id").alias("class_id"), F.lit(0).cast("bigint").alias("links"))
-    out = signed.where("same is not null").join(found, "same").select("id", "text_key", "class_id", "links").unionByName(alone)
+    alone = alone.withColumn("class_key", F.lit(None).cast("string"))
+    out = signed.where("same is not null").join(found, "same").select(alone.columns).unionByName(alone)
     return out.withColumnRenamed("id", id_column)
 
 
 def one_of_each_class(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one row left of each class of near duplicates: the one with the least id.
 
-    Rows without words are all kept. Where the least id is shared by several rows of the class, the
+    Rows without words are all kept. Ids may be NULL or repeated; different texts stay all the same. Where the least id is shared by several rows of the class, the
     one whose text has the least md5 stays.
     """
     classes = near_duplicates(docs, id_column, text_column)
-    has_words = F.coalesce(F.col(text_column).rlike(r"(?U)\w"), F.lit(False))
+    has_words = F.coalesce(F.col(text_column).rlike(r"[\p{L}\p{N}_]"), F.lit(False))  # what WORD takes for words
     first = (
-        classes.where(F.col(id_column).eqNullSafe(F.col("class_id")))
-        .groupBy(F.col("class_id").alias("_id"))
+        classes.where(F.col("class_key").isNotNull() & F.col(id_column).eqNullSafe(F.col("class_id")))
+        .groupBy("class_key", F.col("class_id").alias("_id"))
         .agg(F.min("text_key").alias("_key"))
     )
     rows = docs.where(has_words).withColumn("_key", F.md5(text_column))
