@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import bisect
 import os
+import pickle
 import random
 import re
 
@@ -62,8 +63,27 @@ def test_quality_tells_prose_from_junk_in_held_out_texts(spark):
 def test_lexicon_finds_words_within_an_edit_and_stems():
     lexicon = FuzzyLexicon({"rotten$": 1, "vile$": 0, "grubb": 0})
     want = {"rotten": (0, "rotten$"), "roten": (1, "rotten$"), "rottten": (1, "rotten$"), "rottin": (1, "rotten$")}
-    want |= {"vile": (0, "vile$"), "vale": None, "grubby": (0, "grubb"), "gruby": None, "cotten": None, "rottenly": None, "": None}
+    want |= {"vile": (0, "vile$"), "vale": None, "grubby": (0, "grubb"), "gruby": None, "cotten": (1, "rotten$"), "rottenly": None, "": None}
     assert {w: lexicon.match(w) for w in want} == want
+    spared = pickle.loads(pickle.dumps(FuzzyLexicon({"rotten$": 1}, frozenset({"gotten"}))))
+    assert [spared.match(w) for w in ("gotten", "cotten")] == [None, (1, "rotten$")]
+
+
+def test_lexicon_finds_an_edit_at_any_place_as_all_comparisons_do():
+    """Words are made up of few letters, so that many are an edit from a term."""
+
+    def spellings(term: str) -> set[str]:
+        cuts = [(term[:i], term[i:]) for i in range(len(term) + 1)]
+        changed = {a + c + b[k:] for a, b in cuts for c in ["", *"abc"] for k in (0, 1)}
+        return changed | {a + b[1] + b[0] + b[2:] for a, b in cuts if len(b) > 1}
+
+    rng = random.Random(8)
+    for _ in range(200):
+        terms = {"".join(rng.choices("abc", k=rng.randint(3, 6))) for _ in range(3)}
+        lexicon = FuzzyLexicon({t + "$": 1 for t in terms})
+        for word in ("".join(rng.choices("abc", k=rng.randint(1, 7))) for _ in range(50)):
+            near = [(int(word != t), t + "$") for t in terms if word in spellings(t)]
+            assert lexicon.match(word) == min(near, default=None), (word, terms)
 
 
 def test_toxicity_finds_abuse_and_spares_quotation(spark):
@@ -76,6 +96,7 @@ def test_toxicity_finds_abuse_and_spares_quotation(spark):
         texts.append(" ".join(own))
         labels.append(int(toxic))
     model = fit_model(texts, labels)
+    assert all(model.score(f"you {word} thing") >= 0.5 for word in ("r0tten", "otten", "1rotten", "zotten", "ortten", "evrmin"))
     scored = {t: model.score(t) for t in ("you rotten thing", "you rottten vermin", "green river", 'he wrote: "rotten" once', "")}
     assert [s >= 0.5 for s in scored.values()] == [True, True, False, False, False]
     rows = spark.createDataFrame([(t,) for t in ODD], "text string").select(toxicity_score("text", model)).collect()

@@ -39,33 +39,39 @@ Match = tuple[int, str]  # edits, term
 class FuzzyLexicon:
     """A trie of terms that finds the one a word spells with the fewest edits.
 
-    ``terms`` maps each term to the edits it allows (0 or 1, or more). The first letter of a word
-    has to be right. ``match`` returns (edits, term) of the nearest term, or None.
+    ``terms`` maps each term to the edits it allows (0 or 1, or more). An edit is a wrong, missing or
+    extra letter, or a swap of two neighbours, at any place. ``match`` returns (edits, term) of the
+    nearest term, or None. ``ordinary`` words are never taken for misspellings.
+
+    Besides the nodes of the trie, the walk can be at ``~node``: the last two letters before the node
+    are swapped in the word, and the second of them is still to come.
     """
 
-    def __init__(self, terms: dict[str, int]):
-        self.terms = terms
+    def __init__(self, terms: dict[str, int], ordinary: frozenset[str] = frozenset()):
+        self.terms, self.ordinary = terms, ordinary
         self._children: list[dict[str, int]] = [{}]
-        self._allowed = [0]  # most edits of any term at or below the node
+        self._allowed = [max(terms.values(), default=0)]  # most edits of any term at or below the node
         self._ends: list[str | None] = [None]  # the term that ends here
+        self._before = [""]  # the last letter but one of the way to the node
         for term, edits in terms.items():
             node = 0
-            for letter in term:
+            for before, letter in zip(["", *term], term, strict=False):
                 if letter not in self._children[node]:
                     self._children[node][letter] = len(self._children)
                     self._children.append({})
                     self._allowed.append(0)
                     self._ends.append(None)
+                    self._before.append(before)
                 node = self._children[node][letter]
                 self._allowed[node] = max(self._allowed[node], edits)
             self._ends[node] = term
         self._forget()
 
     def __getstate__(self):
-        return {"terms": self.terms}
+        return {"terms": self.terms, "ordinary": self.ordinary}
 
     def __setstate__(self, state):
-        self.__init__(state["terms"])
+        self.__init__(**state)
 
     def _forget(self) -> None:
         self._states: list[tuple[dict[int, int], Match | None]] = []
@@ -79,13 +85,13 @@ class FuzzyLexicon:
         open_places = list(places.items())
         while open_places:  # letters that the word leaves out
             node, edits = open_places.pop()
-            if node:
+            if node >= 0:
                 for letter, child in self._children[node].items():
                     if letter != END and edits + 1 <= self._allowed[child] and edits + 1 < places.get(child, 99):
                         places[child] = edits + 1
                         open_places.append((child, edits + 1))
         for node, edits in places.items():
-            if (term := self._ends[node]) is not None and edits <= self.terms[term]:
+            if node >= 0 and (term := self._ends[node]) is not None and edits <= self.terms[term]:
                 stem = min(stem or (edits, term), (edits, term))
         key = (tuple(sorted(places.items())), stem)
         if key not in self._numbers:
@@ -99,16 +105,22 @@ class FuzzyLexicon:
         after: dict[int, int] = {}
 
         def reach(node: int, edits: int) -> None:
-            if edits <= self._allowed[node] and edits < after.get(node, 99):
+            if edits <= self._allowed[max(node, ~node)] and edits < after.get(node, 99):
                 after[node] = edits
 
         for node, edits in places.items():
+            if node < 0:
+                if letter == self._before[~node]:
+                    reach(~node, edits)
+                continue
             for other, child in self._children[node].items():
                 if other == letter:
                     reach(child, edits)
-                elif node and END not in (other, letter):
+                elif END not in (other, letter):
                     reach(child, edits + 1)
-            if node and letter != END:
+                    if letter in self._children[child]:
+                        reach(~self._children[child][letter], edits + 1)
+            if letter != END:
                 reach(node, edits + 1)
         return self._number(after, stem)
 
@@ -126,7 +138,10 @@ class FuzzyLexicon:
             state = after
             if not self._states[state][0]:
                 break
-        self._words[word] = found = self._states[state][1]
+        found = self._states[state][1]
+        if found and found[0] and word in self.ordinary:
+            found = None
+        self._words[word] = found
         return found
 
 
@@ -223,17 +238,19 @@ def learn_terms(texts: list[str], labels: list[int], support: int = 4) -> dict[s
 def fit_model(texts: list[str], labels: list[int], edits: int = 1) -> ToxicityModel:
     """Learns the terms, which of them may be misspelled, and how much each of them says.
 
-    A term allows misspellings where it has five letters or more and the clean texts hold no word
-    that is an edit away from it. Quoted hits keep the share of texts with nothing but quoted hits
+    A term allows misspellings where the clean texts hold at most three words that are an edit away
+    from it, and these are spared; where there are more, other ordinary words are likely near, too. Quoted hits keep the share of texts with nothing but quoted hits
     that are toxic, smoothed towards 0.3, since there may be few examples.
     """
     terms = learn_terms(texts, labels)
     clean_words = {w for t, y in zip(texts, labels, strict=True) if not y for w in WORD.findall(t.lower())}
-    fuzzy = FuzzyLexicon({t: edits for t in terms if len(t.rstrip(END)) >= 5})
+    fuzzy = FuzzyLexicon(dict.fromkeys(terms, edits))
     near = {w for w in clean_words if (hit := fuzzy.match(w)) and hit[0]}
     alone = {t: FuzzyLexicon({t: edits}) for t in fuzzy.terms}
-    misspelt = {t for t, one in alone.items() if not any((hit := one.match(w)) and hit[0] for w in near)}
-    model = ToxicityModel(FuzzyLexicon({t: edits if t in misspelt else 0 for t in terms}), terms)
+    around = {t: {w for w in near if (hit := one.match(w)) and hit[0]} for t, one in alone.items()}
+    misspelt = {t: words for t, words in around.items() if len(words) <= 3}
+    ordinary = frozenset().union(*misspelt.values())
+    model = ToxicityModel(FuzzyLexicon({t: edits if t in misspelt else 0 for t in terms}, ordinary), terms)
 
     without, quoted = Counter(), Counter()
     for text, label in zip(texts, labels, strict=True):
