@@ -18,6 +18,7 @@ from venuemart.llm.packing import ByteTokenizer, pack
 from venuemart.llm.pieces import Vocabulary, piece_count
 from venuemart.llm.pii import KINDS, fit_spans, personal_data
 from venuemart.llm.quality import fit_quality, quality_score
+from venuemart.llm.repeats import without_repeats
 from venuemart.llm.samples import id_remainder
 from venuemart.llm.sentencepieces import decode, encode
 from venuemart.llm.similarity import near_duplicates
@@ -110,3 +111,9 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     spans = F.concat("found.base", "found.added")
     many = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     return found.select("doc_id", *map(many, KINDS), F.sha2(joined(F.col("found.base")), 256).alias("base_sha256"), joined(spans).alias("spans"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the strings of 50 bytes that earlier documents have."""
+    cleaned = without_repeats(table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
