@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from venuemart.llm.exact_search import exact_top_k
 from venuemart.llm.language import fit_language, language
+from venuemart.llm.manifest import folded, leaf, manifest
 from venuemart.llm.near_search import nearest
 from venuemart.llm.packing import ByteTokenizer, pack
 from venuemart.llm.pieces import Vocabulary, piece_count
@@ -117,3 +118,18 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the strings of 50 bytes that earlier documents have."""
     cleaned = without_repeats(table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The Merkle manifest of all documents, and whether rows that lost their line breaks are found out.
+
+    Half of the documents are checked with the line breaks of their text deleted.
+    """
+    docs = table(spark, folder, "documents")
+    row = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    tampered = F.when(id_remainder("doc_id", 2) == 0, F.replace("text", F.lit("\n"))).otherwise(F.col("text"))
+    found = manifest(docs, "doc_id", "source", {"leaf": leaf([*row, F.col("text")]), "seen": leaf([*row, tampered])})
+    siblings = F.array_join(F.transform("witness", lambda run: F.concat(run["left"], run["right"])), "")
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded(F.col("seen"), F.col("witness")).alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from venuemart.runtime import new_run_folder
 
@@ -29,3 +32,31 @@ def worker_copy(kind: type, *arguments):
     if not _COPY or _COPY[0][0] != (kind, arguments):
         _COPY[:] = [((kind, arguments), kind(*arguments))]
     return _COPY[0][1]
+
+
+def placed(rows: DataFrame, keys: list[str], order: list[str], at: str = "at", size: str = "size") -> DataFrame:
+    """``rows`` with their place (from 0) among those of equal ``keys``, and the number of these.
+
+    Rows are dealt to partitions by ranges of keys and order, so a key with most rows is spread over
+    many. Only keys that reach over a border need the counts of other partitions: two a partition.
+    Rows that are equal in keys and order are placed in any order, but for good: they are written first.
+    """
+    dealt = stored(rows.repartitionByRange(*keys, *order).withColumn("_part", F.spark_partition_id()), "dealt")
+    same = Window.partitionBy(*keys)
+    counts = dealt.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_rows"))
+    borders = (
+        counts.withColumn("_before", F.sum("_rows").over(same.orderBy("_part")) - F.col("_rows"))
+        .withColumn("_all", F.sum("_rows").over(same))
+        .where("_rows < _all")
+        .select(*(F.col(k).alias(f"_{k}") for k in keys), F.col("_part").alias("_other"), "_before", "_all")
+    )
+    equal = reduce(lambda a, k: a & F.col(k).eqNullSafe(F.col(f"_{k}")), keys, F.col("_part") == F.col("_other"))
+    own = Window.partitionBy("_part", *keys)
+    return (
+        dealt.withColumn(at, F.row_number().over(own.orderBy(*order)).cast("bigint") - 1)
+        .withColumn(size, F.count(F.lit(1)).over(own))
+        .join(F.broadcast(borders), equal, "left")
+        .withColumn(at, F.col(at) + F.coalesce("_before", F.lit(0)))
+        .withColumn(size, F.coalesce("_all", size))
+        .select(*rows.columns, at, size)
+    )
