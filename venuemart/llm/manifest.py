@@ -132,5 +132,5 @@ def manifest(rows: DataFrame, id_column: str, source_column: str, leaves: dict[s
     """
     name = next(iter(leaves))
     hashed = rows.select(F.col(id_column), F.col(source_column).alias("_source"), *(c.alias(n) for n, c in leaves.items()))
-    nodes = placed(hashed, ["_source"], [id_column, name]).withColumn("node", F.col(name))
+    nodes = placed(stored(hashed, "leaves"), ["_source"], [id_column, name]).withColumn("node", F.col(name))
     return witnessed(nodes, "_source", block).select(id_column, *leaves, "subroot", "root", "witness")

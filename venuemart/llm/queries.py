@@ -20,6 +20,7 @@ from venuemart.llm.pieces import Vocabulary, piece_count
 from venuemart.llm.pii import KINDS, fit_spans, personal_data
 from venuemart.llm.quality import fit_quality, quality_score
 from venuemart.llm.repeats import without_repeats
+from venuemart.llm.resampling import resampled
 from venuemart.llm.samples import id_remainder
 from venuemart.llm.sentencepieces import decode, encode
 from venuemart.llm.similarity import near_duplicates
@@ -133,3 +134,8 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded(F.col("seen"), F.col("witness")).alias("folded_root")
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A twentieth of the documents, drawn so that their words follow those of the benchmark."""
+    return resampled(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

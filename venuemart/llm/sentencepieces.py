@@ -268,11 +268,10 @@ def decode(pieces: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def text(batch: pa.Array) -> pa.Array:
-        ids = batch.flatten().to_numpy()
-        parts = list(map(table.__getitem__, ids.tolist()))
-        out, at = [], 0
+        ids, out, at = batch.flatten().to_numpy(), [], 0
         for n in batch.value_lengths().to_pylist():
-            out.append(None if n is None else b"".join(parts[at : at + n])[1:].decode("utf-8", "replace"))
+            parts = map(table.__getitem__, ids[at : at + (n or 0)].tolist())  # text by text, which bounds the memory
+            out.append(None if n is None else b"".join(parts)[1:].decode("utf-8", "replace"))
             at += n or 0
         return pa.array(out, pa.string())
 
