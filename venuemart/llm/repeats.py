@@ -176,12 +176,13 @@ class RunIndex:
         return tuple(np.concatenate(part) for part in zip(*found, strict=True))
 
 
-MARKS = pa.schema([("id", pa.int64()), ("key", pa.int64()), ("start", pa.int64()), ("stop", pa.int64())])
+MARK = 1 << 20  # a mark is its start times this, plus its length
+MARKS = pa.schema([("id", pa.int64()), ("key", pa.int64()), ("mark", pa.int64())])
 PIECES = ("texts", "lengths", "offsets", "ids", "keys", "places")
 
 
 def _marks(ids: np.ndarray, keys: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Table:
-    return pa.table([ids, keys, starts, stops], schema=MARKS)
+    return pa.table([ids, keys, np.asarray(starts) * MARK + np.asarray(stops) - np.asarray(starts)], schema=MARKS)
 
 
 def _sent(span: int, buckets: int):
@@ -211,11 +212,11 @@ def _sent(span: int, buckets: int):
         for some in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []:
             columns = (
                 np.frombuffer(b"".join(pieces(some)), np.uint8),
-                lengths[some].astype(np.int32),
+                lengths[some].astype(np.uint16),
                 offsets[some].astype(np.uint8),
                 np.diff(own[some], prepend=0),
                 np.diff(key[some], prepend=0),
-                starts[some],
+                np.diff(starts[some], prepend=0).astype(np.int64),
             )
             yield row(bucket[some[0]], **dict(zip(PIECES, columns, strict=True)))
         if len(settled):
@@ -274,11 +275,10 @@ def _met(span: int):
         if not rows:
             return pa.concat_tables(out)
         read = lambda name, kind: [_unpacked(r[name], kind) for r in rows]
-        data, lengths, offsets, places = map(
-            np.concatenate, (read("texts", np.uint8), read("lengths", np.int32), read("offsets", np.uint8), read("places", np.int64))
-        )
-        ids, keys = (np.concatenate([np.cumsum(part) for part in read(name, np.int64)]) for name in ("ids", "keys"))
-        ends = np.cumsum(lengths, dtype=np.int64)
+        data, lengths, offsets = map(np.concatenate, (read("texts", np.uint8), read("lengths", np.uint16), read("offsets", np.uint8)))
+        lengths = lengths.astype(np.int64)
+        ids, keys, places = (np.concatenate([np.cumsum(part) for part in read(name, np.int64)]) for name in ("ids", "keys", "places"))
+        ends = np.cumsum(lengths)
         some = np.flatnonzero(mixed_groups(_strings(data, ends - lengths + offsets, ANCHOR), ids))
         if not len(some):
             return pa.concat_tables([*out, _marks(*np.zeros((4, 0), np.int64))])
@@ -314,11 +314,11 @@ def _cleaned(kind: str):
         for text, spans in zip(texts, marks, strict=True):
             text, spans = zstandard.ZstdDecompressor().decompress(text.as_py()), spans.as_py()
             kept, at, runs, stop = [], 0, 0, -1
-            for span in sorted((s["start"], s["stop"]) for s in spans or ()):
-                if span[0] > stop:
+            for start, size in (divmod(mark, MARK) for mark in sorted(spans or ())):
+                if start > stop:
                     runs += 1
-                    kept.append(text[at : span[0]])
-                stop = at = max(stop, span[1])
+                    kept.append(text[at:start])
+                stop = at = max(stop, start + size)
             kept.append(text[at:])
             text, size = b"".join(kept), len(text)
             out.append({"n_bytes": size, "n_removed": size - len(text), "n_spans": runs, "text": text})
@@ -334,10 +334,10 @@ def without_repeats(docs: DataFrame, span: int = 50, id_column: str = "doc_id",
     id, whole and before anything was removed. Texts are compared as UTF-8 bytes; a NULL text is empty.
     A NULL id is smaller than all others, and documents with equal ids don't affect each other.
     Columns: the id, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes) and ``text``
-    (binary, since a cut may fall inside a letter). ``span`` is at least 24.
+    (binary, since a cut may fall inside a letter). ``span`` is from 24 to 200.
     """
-    if span < ANCHOR + 8:
-        raise ValueError(f"repeats of fewer than {ANCHOR + 8} bytes can't be found")
+    if not ANCHOR + 8 <= span <= 200:
+        raise ValueError("span must be from 24 to 200 bytes")
 
     @F.arrow_udf("binary")
     def squeeze(texts: pa.Array) -> pa.Array:
@@ -347,11 +347,11 @@ def without_repeats(docs: DataFrame, span: int = 50, id_column: str = "doc_id",
     text = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
     number = F.coalesce(F.col(id_column).cast("bigint"), F.lit(-(2**63)))
     keyed = docs.select(F.col(id_column), number.alias("id"), F.xxhash64(text).alias("key"), text.alias("text"))
-    size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
+    buckets = (docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0) // BUCKET + 1
     fields = ", ".join(["bucket bigint", *(f"{name} binary" for name in (*PIECES, "marks"))])
-    cuts = keyed.select("id", "key", "text").where(F.octet_length("text") >= span).mapInArrow(_sent(span, size // BUCKET + 1), fields)
-    marks = cuts.groupBy("bucket").applyInArrow(_met(span), "id bigint, key bigint, start bigint, stop bigint")
-    marks = marks.groupBy("id", "key").agg(F.collect_set(F.struct("start", "stop")).alias("marks"))
+    cuts = keyed.select("id", "key", "text").where(F.octet_length("text") >= span).mapInArrow(_sent(span, buckets), fields)
+    met = cuts.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(_met(span), "id bigint, key bigint, mark bigint")
+    marks = met.groupBy("id", "key").agg(F.collect_set("mark").alias("marks"))
     clean = _cleaned("n_bytes bigint, n_removed bigint, n_spans bigint, text binary")
     joined = keyed.withColumn("text", squeeze("text")).join(marks, ["id", "key"], "left")
     return joined.select(F.col(id_column), clean("text", "marks").alias("found")).select(id_column, "found.*")
