@@ -6,6 +6,7 @@ import pytest
 
 from tests.conftest import assert_same_bag, rows_of, sql_rows
 from venuemart.queries import business as b
+from venuemart.queries import insights as i
 from venuemart.queries import jobs as j
 from venuemart.queries import reports as r
 from venuemart.queries import star as s
@@ -66,6 +67,11 @@ CASES = {
     "restaurant_activity_report": (r.restaurant_activity_report, r.RESTAURANT_ACTIVITY_REPORT_SQL),
     "rating_history": (r.rating_history, r.RATING_HISTORY_SQL),
     "checkin_busy_hours": (r.checkin_busy_hours, r.CHECKIN_BUSY_HOURS_SQL),
+    "nearest_restaurants": (i.nearest_restaurants, i.NEAREST_RESTAURANTS_SQL),
+    "opening_hours_check": (i.opening_hours_check, i.OPENING_HOURS_CHECK_SQL),
+    "shared_reviewers": (i.shared_reviewers, i.SHARED_REVIEWERS_SQL),
+    "restaurant_keywords": (i.restaurant_keywords, i.RESTAURANT_KEYWORDS_SQL),
+    "member_sessions_stream": (i.member_sessions_stream, i.MEMBER_SESSIONS_STREAM_SQL),
     "tip_counts_stream": (st.tip_counts_stream, st.TIP_COUNTS_STREAM_SQL),
     "checkin_counts_stream": (st.checkin_counts_stream, st.CHECKIN_COUNTS_STREAM_SQL),
     "live_ratings_stream": (st.live_ratings_stream, st.LIVE_RATINGS_STREAM_SQL),

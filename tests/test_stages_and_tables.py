@@ -15,6 +15,7 @@ from tests.test_business_rules import frame, listing
 from venuemart.load import load_exports
 from venuemart.operators.business import restaurant_table
 from venuemart.plans.restaurants import STAGES, RestaurantJob
+from venuemart.runtime import file_system, new_run_folder
 from venuemart.sources.files import read_csv, read_table, write_csv, write_json
 from venuemart.sources.stages import StageMissing, read_stage, require_stage, write_stage
 from venuemart.sources.tables import FolderTables, quote_identifier, update_from_sql
@@ -182,3 +183,24 @@ def test_the_load_needs_every_export_and_refreshes_without_restaurants(spark):
     for _ in range(2):
         fact = load_exports(spark, folder, tables, folder + "/stages")
         assert [tuple(r) for r in fact.collect()] == [(b, 1, 1, 1, 2, 1)]
+
+
+def test_a_table_takes_the_room_of_two_versions_however_often_it_is_replaced(spark):
+    root = new_run_folder(spark, "slots")
+    for number in range(5):
+        tables = FolderTables(spark, root)  # a new program each time
+        before = tables.read("fact") if tables.exists("fact") else None
+        rows = spark.createDataFrame([(number,)], "n int")
+        tables.overwrite(rows if before is None else before.unionByName(rows), "fact")
+    assert sorted(r["n"] for r in tables.read("fact").collect()) == [0, 1, 2, 3, 4]
+    fs, path = file_system(spark, f"{root}/fact")
+    assert sorted(f.getPath().getName() for f in fs.listStatus(path)) == ["a", "b"]
+
+
+def test_a_write_that_fails_leaves_the_table(spark):
+    tables = FolderTables(spark, new_run_folder(spark, "slots"))
+    tables.overwrite(spark.createDataFrame([(1,)], "n int"), "fact")
+    tables.overwrite(spark.createDataFrame([(2,)], "n int"), "fact")
+    with pytest.raises(Exception, match="(?i)zero"):
+        tables.overwrite(tables.read("fact").selectExpr("n / 0 AS n"), "fact")
+    assert [r["n"] for r in FolderTables(spark, tables.root).read("fact").collect()] == [2]

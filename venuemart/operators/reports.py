@@ -17,15 +17,19 @@ AMBIENCE_FLAGS = AMBIENCE_DIM_COLUMNS[1:]
 TIME_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
+def checkin_times(checkins: DataFrame) -> DataFrame:
+    """One row (``business_id``, ``time``, ``day``) per valid ``yyyy-MM-dd HH:mm:ss`` in the date lists."""
+    pieces = explode_list(checkins, "date", out="time", keep=["business_id"]).withColumn("time", F.trim("time"))
+    return pieces.where(F.col("time").rlike(TIME_TEXT)).withColumn("day", to_date_lenient("time")).where(F.col("day").isNotNull())
+
+
 def busy_hours(checkins: DataFrame) -> DataFrame:
     """Check-ins per business, weekday (1 is Monday) and hour, and their share of the business's.
 
     Times are taken as written. Pieces that are not a valid ``yyyy-MM-dd HH:mm:ss`` are ignored.
     """
-    pieces = explode_list(checkins, "date", out="time", keep=["business_id"]).withColumn("time", F.trim("time"))
-    times = pieces.where(F.col("time").rlike(TIME_TEXT)).withColumn("day", to_date_lenient("time"))
     hours = (
-        times.where(F.col("day").isNotNull())
+        checkin_times(checkins)
         .groupBy("business_id", (F.weekday("day") + 1).alias("weekday"), F.substring("time", 12, 2).cast("int").alias("hour"))
         .agg(F.count(F.lit(1)).alias("checkins"))
     )

@@ -35,42 +35,41 @@ def null_safe_anti_join(rows: DataFrame, existing: DataFrame, columns: Sequence[
 
 
 class FolderTables:
-    """Tables stored as Parquet folders ``<root>[/<schema>]/<name>/v<number>``.
+    """Tables stored as Parquet folders ``<root>[/<schema>]/<name>/a`` and ``…/b``.
 
-    Replacing a table writes its next version. Spark adds the ``_SUCCESS`` marker when a write has
-    ended, and the latest version with a marker is the table; so a write that fails, or is cut off,
-    leaves the table as it was, and a plan may read the table that it replaces. Plans made before
-    keep reading the version they saw: the last two stay, and older ones go if this store wrote
-    them itself.
+    A table is replaced by writing the slot that isn't in use. Spark adds the ``_SUCCESS`` marker when
+    a write has ended, and the slot with the latest marker is the table; so a write that fails, or is
+    cut off, leaves the table as it was, and a plan may read the table that it replaces. Plans made
+    before keep reading the version they saw until the table is replaced a second time. However often
+    and by however many programs a table is replaced, it takes the room of two.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        self._written: dict[str, list[str]] = {}
 
     def _folder(self, name: str) -> str:
         base = f"{self.root}/{self.schema}" if self.schema else self.root
         return f"{base}/{name}"
 
-    def _versions(self, name: str) -> tuple[int, int]:
-        """The numbers of the latest complete version and of the latest one at all; 0 for none."""
+    def _slots(self, name: str) -> list[str]:
+        """The slots that hold a complete version of the table, the current one first."""
         fs, path = file_system(self.spark, self._folder(name))
-        numbers = [int(f.getPath().getName()[1:]) for f in fs.listStatus(path)] if fs.exists(path) else []
-        whole = [n for n in numbers if fs.exists(path.suffix(f"/{_version(n)}/_SUCCESS"))]
-        return max(whole, default=0), max(numbers, default=0)
+        markers = {slot: path.suffix(f"/{slot}/_SUCCESS") for slot in "ab"}
+        times = {slot: fs.getFileStatus(marker).getModificationTime() for slot, marker in markers.items() if fs.exists(marker)}
+        return sorted(times, key=times.get, reverse=True)
 
     def location(self, name: str) -> str:
         """The folder of the table's current version."""
-        return f"{self._folder(name)}/{_version(self._versions(name)[0])}"
+        return f"{self._folder(name)}/{(self._slots(name) or 'a')[0]}"
 
     def in_schema(self, schema: str) -> FolderTables:
         """The same store, addressing the tables of another schema."""
         return FolderTables(self.spark, self.root, schema)
 
     def exists(self, name: str) -> bool:
-        return self._versions(name)[0] > 0
+        return bool(self._slots(name))
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
@@ -78,13 +77,8 @@ class FolderTables:
 
     def overwrite(self, df: DataFrame, name: str) -> None:
         """Replace the table's contents; creates it when absent."""
-        folder = f"{self._folder(name)}/{_version(self._versions(name)[1] + 1)}"
-        df.write.parquet(folder)
-        written = self._written.setdefault(name, [])
-        written.append(folder)
-        while len(written) > 2:
-            fs, path = file_system(self.spark, written.pop(0))
-            fs.delete(path, True)
+        free = "b" if self._slots(name)[:1] == ["a"] else "a"
+        df.write.mode("overwrite").parquet(f"{self._folder(name)}/{free}")
 
     def append(self, df: DataFrame, name: str, skip_existing: bool = False) -> None:
         """Append rows, creating the table when absent.
@@ -125,15 +119,16 @@ class FolderTables:
         return hits.get["updated"]
 
 
-def _version(number: int) -> str:
-    return f"v{number:08d}"
-
-
 def quote_identifier(name: str) -> str:
     """``name`` as a double-quoted SQL identifier, so reserved words such as user are safe."""
     return '"' + name.replace('"', '""') + '"'
 
 
+def quote_text(text: str) -> str:
+    """``text`` as an SQL string."""
+    return "'" + text.replace("'", "''") + "'"
+
+
 def update_from_sql(
     target: str,
     staging: str,
@@ -216,8 +211,8 @@ class JdbcTables:
 
     def exists(self, name: str) -> bool:
         """Whether the database's catalogue lists the table; a failed connection raises an error."""
-        schema = f"table_schema = '{self.schema}' AND " if self.schema else ""
-        found = f"(SELECT 1 AS found FROM information_schema.tables WHERE {schema}table_name = '{name}') AS t"
+        schema = f"table_schema = {quote_text(self.schema)} AND " if self.schema else ""
+        found = f"(SELECT 1 AS found FROM information_schema.tables WHERE {schema}table_name = {quote_text(name)}) AS t"
         return not self.spark.read.jdbc(self.url, found, properties=self.properties).isEmpty()
 
     def _writer(self, df: DataFrame):
