@@ -88,3 +88,12 @@ def test_vector_searches_equal_all_products(spark, kind):
     assert len(got) == 150 and hits >= (0.9 if kind == "near" else 1) * 150 * 7
     assert search(table.where("false"), table.where("false"), 7).count() == 0
     assert search(table.limit(3), table.limit(1), 7).count() == 2
+
+
+@pytest.mark.parametrize("search", [nearest, exact_top_k])
+def test_vectors_of_another_length_take_no_part(spark, search):
+    rows = [(i, [float(i % 7), 1.0, float(i % 3)]) for i in range(1, 40)]
+    odd = [(100, [1.0]), (101, []), (102, None), (103, [1.0, None, 2.0])]
+    table = lambda own: spark.createDataFrame(own, "vec_id long, embedding array<double>")
+    found, plain = (sorted(map(tuple, search(table(r), table(r), 3).collect())) for r in ([*rows, *odd], rows))
+    assert found == plain and len(found) == 3 * len(rows)

@@ -11,10 +11,11 @@ import re
 import numpy as np
 import pytest
 
+from venuemart.llm import pii
 from venuemart.llm.language import LanguageModel, fit_language, language
 from venuemart.llm.packing import ByteTokenizer, pack, plan_bins
 from venuemart.llm.pieces import Vocabulary, piece_count
-from venuemart.llm.pii import base_spans, find_spans, fit_passages, luhn, redact
+from venuemart.llm.pii import base_spans, find_spans, fit_passages, fit_spans, luhn, redact
 from venuemart.llm.quality import fit_classifier, quality_score
 from venuemart.llm.recurrent import GRU, LSTM
 from venuemart.llm.sentencepieces import decode, encode
@@ -231,3 +232,29 @@ def test_plans_hold_every_length_and_waste_little():
         at = bisect.bisect_left(rooms, length)
         bisect.insort(rooms, (rooms.pop(at) if at < len(rooms) else 512) - length)
     assert sum(b.count for b in bins) <= len(rooms)
+
+
+class GivenSpans:
+    """Stands for a model that has found the spans it is given."""
+
+    def __init__(self, *spans):
+        self.found = list(spans)
+
+    def spans(self, texts):
+        return [self.found for _ in texts]
+
+
+def test_added_spans_never_touch_a_letter_or_digit():
+    number = "4000 0000 0000 0002"  # made up for the test
+    for before, after, alone in (("99", " ", False), (" ", "9", False), ("x", "", False), (" ", " ", True), ("(", ")", True), ("", "", True)):
+        text = before + number.replace(" ", ".") + after
+        span = ("card", len(before), len(before) + len(number))
+        assert find_spans([text], GivenSpans(span))[0][1] == ([span] if alone else [])
+
+
+def test_copies_count_once_in_the_sample_for_personal_data(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(pii, "fit_passages", seen.extend)
+    rows = [("write to me@example.org",)] * 50 + [(f"call {n}",) for n in range(30)] + [(None,), ("no such thing",)]
+    fit_spans(spark.createDataFrame(rows, "text string"), rows=40)
+    assert sorted(seen) == sorted({t for (t,) in rows[:80]})

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuemart.llm.vectors import best_of, block, ranked, search_blocks, usable
+from venuemart.llm.vectors import best_of, block, ranked, search_blocks, usable, vector_size
 
 CANDIDATES, QUERIES = 16384, 512  # in a block, on average
 
@@ -60,8 +60,9 @@ def exact_top_k(
     Columns: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
     """
     whole = F.transform("vector", lambda x: F.floor(x * scale).cast("double"))
-    rows = usable(vectors, id_column, vector_column, zero=True).select("id", whole.alias("vector"))
-    asked = usable(queries, id_column, vector_column, zero=True).select("id", whole.alias("vector"))
+    size = vector_size(vectors, vector_column)
+    rows = usable(vectors, id_column, vector_column, zero=True, size=size).select("id", whole.alias("vector"))
+    asked = usable(queries, id_column, vector_column, zero=True, size=size).select("id", whole.alias("vector"))
     parts, asked_parts = -(-vectors.count() // CANDIDATES) or 1, -(-queries.count() // QUERIES) or 1
 
     def search(ids: np.ndarray, found: np.ndarray, query_ids: np.ndarray, asks: np.ndarray) -> tuple:

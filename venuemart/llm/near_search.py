@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuemart.llm.vectors import best_of, block, matrix, ranked, search_blocks, usable
+from venuemart.llm.vectors import best_of, block, matrix, ranked, search_blocks, usable, vector_size
 
 CANDIDATES, QUERIES = 16384, 512  # in a block of a list, on average
 DIMENSIONS = 16  # compared at once
@@ -134,8 +134,9 @@ def nearest(
     with its id, is no candidate for it. Vectors that are NULL, zero, or hold NULL or non-finite
     components take no part. Columns: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
     """
-    rows = usable(vectors, id_column, vector_column, zero=False)
-    asked = usable(queries, id_column, vector_column, zero=False)
+    size = vector_size(vectors, vector_column)
+    rows = usable(vectors, id_column, vector_column, zero=False, size=size)
+    asked = usable(queries, id_column, vector_column, zero=False, size=size)
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     count, longest = rows.agg(F.count(F.lit(1)), F.max(length)).first()
     if not count:

@@ -241,7 +241,7 @@ def find_spans(texts: list[str | None], model: SpanModel) -> list[tuple[list[Spa
         for kind, start, end in seen:
             found = text[start:end]
             start, end = start + len(found) - len(found.lstrip()), end - len(found) + len(found.rstrip())
-            alone = not (text[max(0, start - 1) : start] + text[end : end + 1]).strip("+").isalnum()
+            alone = not (text[max(0, start - 1) : start].isalnum() or text[end : end + 1].isalnum())
             if alone and _plausible(kind, text[start:end]):
                 more.append((kind, start, end))
         out.append((own, _apart(more, own) if more else []))
@@ -285,14 +285,18 @@ def fit_spans(docs: DataFrame, rows: int = 2000, passages: int = 4) -> SpanModel
     """Trains on passages around digits and at-signs of at most ``rows`` texts of ``docs``.
 
     From each text at most ``passages`` passages of up to 121 characters are taken. Which texts is
-    settled by a hash of the text, so the choice is the same on every run.
+    settled by a hash of the text, so the choice is the same on every run, and copies count once. Only
+    hashes are compared to choose them; passages are cut from the chosen texts alone.
     """
+    hashed = docs.where(F.col("text").rlike("[0-9@]")).select(F.xxhash64("text").alias("_order"), "text")
+    chosen = hashed.select("_order").distinct().orderBy("_order").limit(rows)
     found = F.slice(F.regexp_extract_all("text", F.lit(r"(?s).{0,60}[0-9@].{0,60}"), F.lit(0)), 1, passages)
     sample = (
-        docs.where(F.col("text").rlike("[0-9@]"))
-        .select(F.xxhash64("text").alias("_order"), found.alias("found"))
-        .orderBy("_order", "found")
-        .limit(rows)
+        hashed.join(F.broadcast(chosen), "_order")  # at most `rows` hashes
+        .select("_order", found.alias("found"))
+        .groupBy("_order")
+        .agg(F.min("found").alias("found"))
+        .orderBy("_order")
         .toPandas()
     )
     return fit_passages([p for found in sample["found"] for p in found])

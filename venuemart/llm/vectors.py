@@ -10,16 +10,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def usable(vectors: DataFrame, id_column: str, vector_column: str, zero: bool) -> DataFrame:
+def vector_size(vectors: DataFrame, vector_column: str) -> int:
+    """The number of components of the longest vector; 0 without vectors."""
+    return vectors.agg(F.max(F.size(vector_column))).first()[0] or 0
+
+
+def usable(vectors: DataFrame, id_column: str, vector_column: str, zero: bool, size: int) -> DataFrame:
     """(``id``, ``vector`` in doubles) of the vectors without NULL or non-finite components.
 
     All-zero vectors pass only if ``zero`` is set; empty vectors and NULL ids never do. An id that
-    is repeated counts once, with the least of its vectors. Vectors of another length than the
-    longest are left out, since they have no inner product with it.
+    is repeated counts once, with the least of its vectors. Vectors of another length than ``size`` are
+    left out, since they have no inner product with the others.
     """
     vector = F.col(vector_column).cast("array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    good = vectors.where(F.col(id_column).isNotNull() & finite & (F.size(vector) > 0))
+    good = vectors.where(F.col(id_column).isNotNull() & finite & (F.size(vector) == size) & (F.size(vector) > 0))
     if not zero:
         good = good.where(F.exists(vector, lambda x: x != 0))
     return good.groupBy(F.col(id_column).alias("id")).agg(F.min(vector).alias("vector"))
