@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import glob
 import io
+import os
 import shutil
 import tempfile
 from collections import Counter
@@ -12,10 +13,13 @@ from collections import Counter
 import pytest
 from pyspark.errors import AnalysisException
 
+from pyspark.sql import functions as F
+
 from tests.conftest import data_dir
 from venuemart.operators.business import restaurant_table
 from venuemart.operators.star import checkin_counts, tip_counts
 from venuemart.operators.users import normalize_reviews
+from venuemart.sources.buckets import BucketedTables
 from venuemart.sources.files import read_table
 from venuemart.sources.tables import FolderTables
 from venuemart.streaming.jobs import (
@@ -176,3 +180,48 @@ def test_ratings_count_a_review_once_across_restarts(spark, tmp_path):
 
     assert deliver("reviews", ("1", "a", 4.0), ("1", "a", 4.0), ("2", "b", None), ("3", None, 1.0)) == {("a", 1, 4.0), ("b", 1, None)}
     assert deliver("reviews-2", ("1", "a", 4.0), ("4", "a", 2.0)) == {("a", 2, 3.0), ("b", 1, None)}
+
+
+def test_a_tip_rewrites_one_bucket_and_a_restart_loses_nothing(spark):
+    sf = data_dir("sf0.01")
+    tips, fact = read_table(spark, sf, "tips"), read_table(spark, sf, "fact")
+    batch = FolderTables(spark, tempfile.mkdtemp(prefix="run-"))
+    batch.overwrite(fact, "fact")
+    refresh_tips(batch, tips)
+    root, folder, run = (tempfile.mkdtemp(prefix="run-") for _ in range(3))
+    BucketedTables(spark, root, buckets=16).overwrite(fact, "fact")
+    one = tips.where(F.col("business_id") == fact.where("business_id IS NOT NULL").join(tips, "business_id").first()["business_id"])
+    keys = ["user_id", "business_id", "text", "date", "compliment_count"]
+    for i, part in enumerate((tips.exceptAll(one), one.select(keys))):
+        [part] = arrive(spark, part, folder, "tips", 1)
+        copy_part(spark, part, folder, "tips", i)
+        tables = BucketedTables(spark, root, buckets=16)  # a new program each time
+        start_tip_refresh(tables, stream_table(spark, folder, "tips"), f"{run}/progress").awaitTermination()
+    assert bag(tables.read("fact")) == bag(batch.read("fact"))
+    last = max(name for name in os.listdir(f"{root}/fact") if name.startswith("u"))
+    assert len([name for name in os.listdir(f"{root}/fact/{last}") if name.startswith("bucket=")]) == 1
+
+
+def test_bucketed_tables_update_and_start_over(spark):
+    tables = BucketedTables(spark, tempfile.mkdtemp(prefix="run-"), buckets=4)
+    assert not tables.exists("t")
+    rows = [(f"b{i}", i) for i in range(20)] + [(None, 7)]
+    tables.overwrite(spark.createDataFrame(rows, "business_id string, n int"), "t")
+    for n in (1, 2, 3):
+        updates = spark.createDataFrame([("b1", n), ("unknown", n), (None, n)], "business_id string, n int")
+        assert tables.update_by_key("t", updates, ["n"]) == 1
+        assert bag(tables.read("t")) == Counter([("b1", n), *(r for r in rows if r[0] != "b1")])
+    tables.overwrite(tables.read("t").where("false"), "t")
+    assert tables.exists("t") and tables.read("t").columns == ["business_id", "n"] and tables.read("t").count() == 0
+
+
+def test_merged_changelogs_read_the_same(spark):
+    tips = read_table(spark, data_dir("sf0.01"), "tips")
+    folder, run = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    for i, part in enumerate(arrive(spark, tips, folder, "tips", 5)):
+        copy_part(spark, part, folder, "tips", i)
+        counts = tip_count_updates(stream_table(spark, folder, "tips"))
+        start_running_counts(counts, f"{run}/counts", f"{run}/progress", merge_every=2).awaitTermination()
+    found = read_running_counts(spark, f"{run}/counts", "business_id", "nbTip_temp")
+    assert bag(found) == bag(tip_counts(tips))
+    assert len({os.path.dirname(f) for f in found.inputFiles()}) == 2  # the latest merge and the batch after it

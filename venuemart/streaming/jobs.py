@@ -17,14 +17,17 @@ replayed with the same rows. Each sink is written so that a replay changes nothi
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from venuemart.functions import count_tokens
 from venuemart.operators.star import new_measure, tip_key
 from venuemart.operators.users import normalize_reviews
+from venuemart.runtime import file_system
 from venuemart.schemas import TABLES
 
 
@@ -77,24 +80,62 @@ def _start(stream: DataFrame, checkpoint: str, sink, once: bool, name: str | Non
     return writer.start()
 
 
+MERGE_EVERY = 50  # batches
+
+
+def merge_changelog(spark: SparkSession, changelog: str, batch_id: int) -> None:
+    """Write what is current after a batch into one folder, so that readers need no batch before it."""
+    log = read_changelog(spark, changelog)
+    key = log.columns[0]
+    latest = log.withColumn("_latest", F.max("epoch").over(Window.partitionBy(key))).where("epoch = _latest").drop("_latest")
+    latest.withColumnRenamed("epoch", "_epoch").write.mode("overwrite").parquet(f"{changelog}/upto={batch_id}")
+
+
+def read_changelog(spark: SparkSession, changelog: str, schema: str | None = None) -> DataFrame:
+    """The rows published since the latest merge, and the merged ones, each with its ``epoch``.
+
+    A batch publishes all rows of the keys it touched, the key being the first column.
+    """
+    fs, path = file_system(spark, changelog)
+    found: dict[str, dict[int, str]] = {"epoch": {}, "upto": {}}
+    for status in fs.listStatus(path) if fs.exists(path) else []:
+        kind, _, number = status.getPath().getName().partition("=")
+        if kind in found and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            found[kind][int(number)] = status.getPath().toString()
+    merged = max(found["upto"], default=-1)
+    reader = lambda more="": spark.read.schema(schema + more) if schema else spark.read
+    parts = []
+    if merged >= 0:
+        parts.append(reader(", _epoch bigint").parquet(found["upto"][merged]).withColumnRenamed("_epoch", "epoch"))
+    newer = [folder for number, folder in found["epoch"].items() if number > merged]
+    if newer:
+        since = reader(", epoch bigint").option("basePath", changelog).parquet(*newer)
+        parts.append(since.withColumn("epoch", F.col("epoch").cast("bigint")))
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], f"{schema}, epoch bigint")
+
+
 def start_running_counts(
-    counts: DataFrame, changelog: str, checkpoint: str, once: bool = True, name: str | None = None
+    counts: DataFrame, changelog: str, checkpoint: str, once: bool = True, name: str | None = None, merge_every: int = MERGE_EVERY
 ) -> StreamingQuery:
     """Publish the running totals of a streaming aggregation into a changelog table.
 
+    Every ``merge_every`` batches the current totals are merged, so that a read stays as short as that.
+
     ``once`` processes what has arrived and stops (``availableNow``); otherwise the query keeps
     running with a 30-second trigger.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{changelog}/epoch={batch_id}")
+        if (batch_id + 1) % merge_every == 0:
+            merge_changelog(batch.sparkSession, changelog, batch_id)
 
     return _start(counts, checkpoint, publish, once, name)
 
 
 def read_running_counts(spark: SparkSession, changelog: str, key: str, value: str, value_type: str = "bigint") -> DataFrame:
     """The current count per key: its value in the latest batch that touched it."""
-    log = spark.read.schema(f"`{key}` string, `{value}` {value_type}, epoch bigint").parquet(changelog)
+    log = read_changelog(spark, changelog, f"`{key}` string, `{value}` {value_type}")
     return log.groupBy(key).agg(F.max_by(value, "epoch").alias(value))
 
 
@@ -126,7 +167,8 @@ def start_tip_refresh(
     Before the first batch of a new checkpoint every keyed fact row is reset to 0, so stale
     counts from an earlier load do not survive even when no tip ever arrives; each batch then
     sets the new totals of the businesses it touched. Rows with a NULL key are never changed.
-    A restart with the same checkpoint skips the reset and resumes.
+    A restart with the same checkpoint skips the reset and resumes. With ``BucketedTables`` a batch
+    rewrites only the buckets of ``fact`` that it touches.
     """
     if not has_progress(tables.spark, checkpoint):
         counts = tip_count_updates(tips.sparkSession.createDataFrame([], tips.schema))
@@ -134,6 +176,8 @@ def start_tip_refresh(
         tables.update_by_key(fact, reset, ["nbtip"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         tables.update_by_key(fact, batch.withColumnRenamed("nbTip_temp", "nbtip"), ["nbtip"])
+        batch.unpersist()
 
     return _start(tip_count_updates(tips), checkpoint, apply, once, None)

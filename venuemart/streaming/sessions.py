@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from venuemart.functions import to_date_lenient
+from venuemart.streaming.jobs import read_changelog
 
 GAP = 7 * 24 * 3600  # seconds
 ENTRY_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
@@ -61,7 +62,7 @@ def session_updates(reviews: DataFrame, tips: DataFrame) -> DataFrame:
 
 def read_sessions(spark: SparkSession, changelog: str) -> DataFrame:
     """The current sessions: for each member those of the latest batch that touched them."""
-    log = spark.read.schema(f"{SESSION}, epoch bigint").parquet(changelog)
+    log = read_changelog(spark, changelog, SESSION)
     latest = F.max("epoch").over(Window.partitionBy("user_id"))
     said = lambda c: F.date_format(F.timestamp_add("SECOND", F.col(c), F.lit("1970-01-01").cast("timestamp_ntz")), "yyyy-MM-dd HH:mm:ss")
     current = log.withColumn("latest", latest).where("epoch = latest")
