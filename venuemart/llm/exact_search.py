@@ -4,6 +4,7 @@ Candidates and queries are cut into blocks of bounded size, and every two blocks
 block each dimension has the candidates in the order of their component. A query reads all lists
 from its favourable end in step and scores whom it meets; nobody further on can beat the sum of the
 query's products with the components where the lists stand, so it stops once the k-th score does.
+Queries that have met half of a block without an end get the scores of all the rest in one product.
 """
 
 from __future__ import annotations
@@ -14,25 +15,24 @@ from pyspark.sql import functions as F
 
 from venuemart.llm.vectors import best_of, block, ranked, search_blocks, usable, vector_size
 
-CANDIDATES, QUERIES = 16384, 512  # in a block, on average
+CANDIDATES, QUERIES = 16384, 8192  # in a block, on average
+SLICE = 256  # queries whose scores are held at once
 
 
 def threshold_search(candidates: np.ndarray, ids: np.ndarray, query: np.ndarray, own: int, k: int, lists: np.ndarray):
     """Positions and scores of the ``k`` best candidates but the query's own row.
 
     ``lists`` has the candidates' positions in ascending order of each component. The steps down the
-    lists grow, and once half of the candidates are scored the others follow at once.
+    lists grow. None is returned if half of the candidates would be met before the bound ends the search.
     """
-    count, size = candidates.shape
+    count = len(candidates)
     upward = query < 0  # a small component is favourable
+    used = np.flatnonzero(query)
     scored = ids == own
     found, scores = np.zeros(0, np.int64), np.zeros(0, candidates.dtype)
-    used = np.flatnonzero(query)
     at, step = 0, 16
-    while at < count:
-        end = min(count, at + step)
-        if 2 * scored.sum() > count:
-            end = count
+    while 2 * (at + step) * len(query) <= count:
+        end = at + step
         met = np.zeros(count, bool)
         met[lists[at:end, upward]] = True
         met[lists[count - end : count - at, ~upward]] = True
@@ -44,10 +44,23 @@ def threshold_search(candidates: np.ndarray, ids: np.ndarray, query: np.ndarray,
         found, scores = found[best], scores[best]
         at, step = end, 4 * step
         border = np.where(upward, lists[end - 1], lists[count - end])
-        bound = (candidates[border[used], used] * query[used]).sum()
-        if len(found) == k and bound < scores[-1]:
-            break
-    return found, scores
+        if len(found) == k and (candidates[border[used], used] * query[used]).sum() < scores[-1]:
+            return found, scores
+    return None
+
+
+def search_block(candidates: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int) -> list:
+    """Positions and scores of the ``k`` best candidates for each query."""
+    lists = np.argsort(candidates, axis=0, kind="stable")
+    out = [threshold_search(candidates, ids, q, own, k, lists) for q, own in zip(queries, query_ids, strict=True)]
+    left = [n for n, found in enumerate(out) if found is None]
+    for at in range(0, len(left), SLICE):
+        some = left[at : at + SLICE]
+        for n, scores in zip(some, queries[some] @ candidates.T, strict=True):
+            best = best_of(ids, scores, k + 1)  # one of them may be the query's own row
+            best = best[ids[best] != query_ids[n]][:k]
+            out[n] = best, scores[best]
+    return out
 
 
 def exact_top_k(
@@ -68,8 +81,7 @@ def exact_top_k(
     def search(ids: np.ndarray, found: np.ndarray, query_ids: np.ndarray, asks: np.ndarray) -> tuple:
         if found.shape[1] * np.abs(found).max() * np.abs(asks).max() >= 2**53:  # doubles would round
             found, asks = found.astype(np.int64), asks.astype(np.int64)
-        lists = np.argsort(found, axis=0, kind="stable")
-        out = [threshold_search(found, ids, q, own, k, lists) for q, own in zip(asks, query_ids, strict=True)]
+        out = search_block(found, ids, asks, query_ids, k)
         return (
             np.repeat(query_ids, [len(at) for at, _ in out]),
             ids[np.concatenate([at for at, _ in out])],

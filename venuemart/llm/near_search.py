@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from venuemart.llm.vectors import best_of, block, matrix, ranked, search_blocks, usable, vector_size
 
-CANDIDATES, QUERIES = 16384, 512  # in a block of a list, on average
+CANDIDATES, QUERIES = 16384, 8192  # in a block of a list, on average
+SLICE = 256  # queries that are compared at once
 DIMENSIONS = 16  # compared at once
 DOUBT = 2.1  # how far, in standard errors, a partial distance must lie above the k-th best
 
@@ -98,24 +99,35 @@ def choose_lists(sample: np.ndarray, longest: float, count: int, k: int, recall:
 
 
 def scan(turned: np.ndarray, queries: np.ndarray, k: int) -> list[np.ndarray]:
-    """For each query the positions of the candidates that may be among its ``k`` nearest."""
+    """For each query the positions of its ``k`` nearest candidates, and of those as near as the last.
+
+    While most candidates are left, a block of dimensions is compared by one matrix product; later only
+    the pairs that are left are.
+    """
     count, size = turned.shape
     if count <= k:
         return [np.arange(count)] * len(queries)
-    head, asked = turned[:, :DIMENSIONS], queries[:, :DIMENSIONS]
-    first = (asked**2).sum(axis=1)[:, None] + (head**2).sum(axis=1) - 2 * asked @ head.T
-    out = []
-    for query, partial in zip(queries, first, strict=True):
-        promising = np.argpartition(partial, k - 1)[:k]  # their whole distances set the limit
-        limit = ((turned[promising] - query) ** 2).sum(axis=1).max()
-        left = None
-        for seen in range(DIMENSIONS, size, DIMENSIONS):
-            stay = np.flatnonzero(partial <= limit * seen / size * (1 + DOUBT / np.sqrt(seen)) ** 2)
-            left, partial = stay if left is None else left[stay], partial[stay]
-            more = slice(seen, seen + DIMENSIONS)
-            partial = partial + ((turned[left, more] - query[more]) ** 2).sum(axis=1)
-        out.append(np.arange(count) if left is None else left[partial <= limit * (1 + 1e-9)])
-    return out
+    if len(queries) > SLICE:
+        return [near for at in range(0, len(queries), SLICE) for near in scan(turned, queries[at : at + SLICE], k)]
+
+    def apart(dimensions: slice) -> np.ndarray:
+        ours, theirs = queries[:, dimensions], turned[:, dimensions]
+        return (ours**2).sum(axis=1)[:, None] + (theirs**2).sum(axis=1) - 2 * ours @ theirs.T
+
+    partial = apart(slice(0, DIMENSIONS))
+    promising = np.argpartition(partial, k - 1, axis=1)[:, :k]  # their whole distances set the limit
+    limit = np.array([((turned[some] - query) ** 2).sum(axis=1).max() for some, query in zip(promising, queries, strict=True)])
+    for seen in range(DIMENSIONS, size, DIMENSIONS):
+        partial[partial > (limit * seen / size * (1 + DOUBT / np.sqrt(seen)) ** 2)[:, None]] = np.inf
+        more = slice(seen, seen + DIMENSIONS)
+        alive = partial < np.inf
+        if 8 * np.count_nonzero(alive) > alive.size:
+            partial += apart(more)
+        else:
+            asking, left = np.nonzero(alive)
+            partial[asking, left] += ((turned[left, more] - queries[asking, more]) ** 2).sum(axis=1)
+    last = np.minimum(limit, np.partition(partial, k - 1, axis=1)[:, k - 1]) + 1e-9 * (queries**2).sum(axis=1)
+    return [np.flatnonzero(row <= most) for row, most in zip(partial, last, strict=True)]
 
 
 def nearest(
