@@ -9,6 +9,7 @@ import pytest
 
 from venuemart.llm.exact_search import exact_top_k
 from venuemart.llm.near_search import nearest
+from venuemart.llm.shared import flagged
 from venuemart.llm.similarity import components, near_duplicates, one_of_each_class
 
 
@@ -97,3 +98,17 @@ def test_vectors_of_another_length_take_no_part(spark, search):
     table = lambda own: spark.createDataFrame(own, "vec_id long, embedding array<double>")
     found, plain = (sorted(map(tuple, search(table(r), table(r), 3).collect())) for r in ([*rows, *odd], rows))
     assert found == plain and len(found) == 3 * len(rows)
+
+
+def test_columns_with_clashing_names_stay(spark):
+    rows = [(3, "one two three four five six", "a", 1), (2, "One two three four five six", "b", 2), (None, None, "c", 3), (None, None, "c", 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, text_key string, links int")
+    kept = one_of_each_class(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, rows[1:]))
+
+
+def test_a_flag_is_never_missing(spark):
+    rows = spark.range(20_000).selectExpr("id AS a", "if(id % 5 = 0, NULL, concat('x', id)) AS b")
+    found = flagged(rows, rows.where("a % 50 = 7 OR a % 50 = 10"), ["a", "b"], "hit").where("hit")
+    assert found.where("a % 50 = 7 OR a % 50 = 10").count() == 800 and found.count() < 850

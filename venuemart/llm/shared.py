@@ -20,6 +20,24 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+FILTER_BITS = 2**26  # 8 MB
+
+
+def flagged(rows: DataFrame, keys: DataFrame, columns: list[str], name: str) -> DataFrame:
+    """``rows`` with a boolean column ``name`` that is true wherever ``columns`` equal those of a row of ``keys``.
+
+    It may be true for some other rows too, so a join has to follow, but one that shuffles few rows in
+    vain. The hashes of the keys are bits of a map of fixed size, which every task gets. With more keys
+    than bits most rows pass, which costs time but changes no result.
+    """
+    bit = F.pmod(F.xxhash64(*columns), F.lit(FILTER_BITS))
+    part, at = F.bitmap_bucket_number(bit), F.bitmap_bit_position(bit)
+    bits = keys.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(at).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("bigint")
+    found = F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
+    return rows.join(F.broadcast(bits), part == F.col("_part"), "left").select(*rows.columns, found.alias(name))
+
+
 _COPY: list[tuple] = []
 
 

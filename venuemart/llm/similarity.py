@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuemart.llm.shared import stored, worker_copy
+from venuemart.llm.shared import flagged, stored, worker_copy
 
 WORD = re.compile(r"\w+")
 CACHE = 300_000  # words remembered by a worker
@@ -114,13 +114,15 @@ def components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     edges, state = stored(edges, "edges"), None
+    # Taken from an aggregate as it is, the key would keep Spark from splitting the edges of a hub.
+    anew = F.bitwise_not(F.bitwise_not("a")).alias("a")
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        above = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        above = both.where("b > a").join(least.select(anew, "low"), "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         above = above.distinct()
         least = above.groupBy("a").agg(F.min("b").alias("low"))
-        below = above.join(least, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        below = above.join(least.select(anew, "low"), "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = stored(below.unionByName(least.withColumnRenamed("low", "b")).distinct(), "edges")
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
@@ -198,22 +200,24 @@ def near_duplicates(
     )
     same = signed.where("same is not null").groupBy("same")
     sets = same.agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("text_key", "chars")).alias("t"), F.first("bands").alias("bands"), F.min("id").alias("id")
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct("text_key", F.col("id").alias("text_id"), "chars")).alias("t"), F.first("bands").alias("bands"), F.min("id").alias("id")
     )
     sets = stored(sets.select(F.monotonically_increasing_id().alias("node"), "same", "copies", "t.*", "bands", "id"), "sets")
 
     in_bands = sets.select("node", F.posexplode("bands").alias("band", "hash"))
     buckets = in_bands.groupBy("band", "hash").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     candidates = components(in_bands.join(buckets, ["band", "hash"]).select(F.col("node").alias("a"), F.col("low").alias("b")))
-    members = candidates.join(sets.select("node", "copies", "text_key", "chars"), "node")
+    members = candidates.join(sets.select("node", "copies", "text_key", "text_id", "chars"), "node")
     blocks = members.groupBy("root").agg(
         F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("chars") / BLOCK_CHARS)).alias("blocks")
     )
     members = members.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    texts = docs.select(F.md5(text).alias("text_key"), text.alias("text"))
+    # One document stands for its copies; texts without candidates stay where they are.
+    texts = docs.select(F.md5(text).alias("text_key"), F.col(id_column).alias("text_id"), text.alias("text"))
+    texts = flagged(texts, members, ["text_key", "text_id"], "wanted").where("wanted").withColumnsRenamed({"text_key": "_key", "text_id": "_id"})
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with")
     compared = stored(
-        texts.join(members.drop("chars"), "text_key")
+        texts.join(members, (F.col("_key") == F.col("text_key")) & F.col("_id").eqNullSafe(F.col("text_id")))
         .dropDuplicates(["node"])
         .select("root", "node", "copies", "block", "text", others)
         .withColumn("one", F.least("block", "with"))
@@ -237,16 +241,23 @@ def near_duplicates(
 def one_of_each_class(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one row left of each class of near duplicates: the one with the least id.
 
-    Rows without words are all kept. Ids may be NULL or repeated; different texts stay all the same. Where the least id is shared by several rows of the class, the
-    one whose text has the least md5 stays.
+    Rows without words are all kept. Ids may be NULL or repeated; different texts stay all the same. Where
+    the least id is shared by several rows of the class, the one whose text has the least md5 stays. Only
+    the rows that stay for a class of several are shuffled.
     """
-    classes = near_duplicates(docs, id_column, text_column)
+    classes = stored(near_duplicates(docs, id_column, text_column).withColumnRenamed(id_column, "id"), "classes")
+    key = ["text_key", "id"]
+    several, alone = classes.where("links > 0"), classes.where("links = 0")
+    least = F.min(F.when(F.col("id").eqNullSafe(F.col("class_id")), F.col("text_key"))).alias("text_key")
+    first = several.groupBy("class_key").agg(least, F.first("class_id").alias("id")).select(key)
+
     has_words = F.coalesce(F.col(text_column).rlike(r"[\p{L}\p{N}_]"), F.lit(False))  # what WORD takes for words
-    first = (
-        classes.where(F.col("class_key").isNotNull() & F.col(id_column).eqNullSafe(F.col("class_id")))
-        .groupBy("class_key", F.col("class_id").alias("_id"))
-        .agg(F.min("text_key").alias("_key"))
-    )
-    rows = docs.where(has_words).withColumn("_key", F.md5(text_column))
-    kept = rows.join(first, ["_key"]).where(F.col("_id").eqNullSafe(F.col(id_column))).dropDuplicates(["_key", "_id"])
-    return kept.select(docs.columns).unionByName(docs.where(~has_words))
+    rows = docs.select(F.struct("*").alias("row"), F.md5(text_column).alias("text_key"), F.col(id_column).alias("id"), has_words.alias("words"))
+    rows = flagged(rows, several, key, "has_links")
+    # A row taken for one with links, but without any, is looked up like the first ones.
+    stay = first.unionByName(flagged(alone.select(key), several, key, "has_links").where("has_links").select(key).distinct())
+    stay = stored(stay, "first")
+    looked_up = flagged(rows.where("words AND has_links"), stay, key, "stays").where("stays")
+    stay = stay.withColumnsRenamed({"text_key": "_key", "id": "_id"})
+    found = looked_up.join(stay, (F.col("text_key") == F.col("_key")) & F.col("id").eqNullSafe(F.col("_id"))).dropDuplicates(key)
+    return rows.where("NOT (words AND has_links)").select("row.*").unionByName(found.select("row.*"))
