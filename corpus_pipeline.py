@@ -21,13 +21,13 @@ from venuemart.llm.toxicity import fit_toxicity, toxicity_score
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps documents that are good with a probability of at least 0.7."""
     model = fit_quality(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
-    return docs.withColumn("_score", quality_score(F.col("text"), model)).where("_score >= 0.7").drop("_score")
+    return docs.where(quality_score(F.col("text"), model) >= 0.7)
 
 
 def civil_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps documents that are toxic with a probability below one half."""
     model = fit_toxicity(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
-    return docs.withColumn("_score", toxicity_score(F.col("text"), model)).where("_score < 0.5").drop("_score")
+    return docs.where(toxicity_score(F.col("text"), model) < 0.5)
 
 
 def different_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +37,10 @@ def different_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Puts the kind of each piece of personal data in its place; ``n_chars`` follows the text."""
-    found = docs.withColumn("_found", personal_data(F.col("text"), fit_spans(docs))).withColumn("text", F.col("_found.redacted"))
-    return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).drop("_found")
+    found = docs.select(F.struct("*").alias("doc"), personal_data(F.col("text"), fit_spans(docs)).alias("found"))
+    text = F.col("found.redacted")
+    new = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
+    return found.select(*(new.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
