@@ -1,4 +1,4 @@
-"""Building the warehouse from nothing, and checking one that exists."""
+"""Building the warehouse from nothing, bringing one up to date, and checking it."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from venuemart.operators.star import checkin_counts, join_on_key, matched_rows, tip_counts
 from venuemart.plans.star_load import DIMENSIONS
 from venuemart.schemas import AMBIENCE_DIM_COLUMNS, ATTRIBUTES_DIM_COLUMNS
+from venuemart.sources.tables import null_safe_anti_join
 
 FACT_KEYS = ["geography_id", "ambience_id", "attributes_id"]
 
@@ -35,13 +36,47 @@ def build_warehouse(tables, restaurants: DataFrame, checkins: DataFrame, tips: D
     )
     for name, columns in (("dim_ambience", AMBIENCE_DIM_COLUMNS), ("dim_attributes", ATTRIBUTES_DIM_COLUMNS)):
         tables.overwrite(keyed.select(columns).distinct(), name)
+    located = keyed.join(place, F.col("etat").eqNullSafe(F.col("_etat")) & F.col("city").eqNullSafe(F.col("_city")))
+    return _write_fact(tables, located, checkins, tips)
+
+
+def _write_fact(tables, keyed: DataFrame, checkins: DataFrame, tips: DataFrame) -> DataFrame:
+    """Write ``fact`` from restaurants with their three keys; return it joined to its dimensions."""
     counted = join_on_key(join_on_key(keyed, checkin_counts(checkins, "nbchekin"), "left"), tip_counts(tips, "nbtip"), "left")
-    located = counted.join(place, F.col("etat").eqNullSafe(F.col("_etat")) & F.col("city").eqNullSafe(F.col("_city")))
-    fact = located.select("business_id", *FACT_KEYS, "nbchekin", "nbtip").fillna(0, ["nbchekin", "nbtip"])
-    tables.overwrite(fact, "fact")
+    tables.overwrite(counted.select("business_id", *FACT_KEYS, "nbchekin", "nbtip").fillna(0, ["nbchekin", "nbtip"]), "fact")
     return reduce(lambda rows, name: rows.join(tables.read(name), DIMENSIONS[name][0]), DIMENSIONS, tables.read("fact"))
 
 
+def with_key(rows: DataFrame, dimension: DataFrame, columns: list[str], out: str) -> DataFrame:
+    """``rows`` with the key that the dimension has for their values, as ``out``; NULL if it has none.
+
+    ``columns`` are the dimension's key and values. NULL equals NULL.
+    """
+    own, *values = columns
+    known = dimension.select(F.col(own).alias("_own"), *(F.col(c).alias(f"_{c}") for c in values))
+    same = reduce(lambda a, c: a & F.col(c).eqNullSafe(F.col(f"_{c}")), values, F.lit(True))
+    return rows.join(known, same, "left").select(*(c for c in rows.columns if c != out), F.col("_own").alias(out))
+
+
+def update_warehouse(tables, restaurants: DataFrame, checkins: DataFrame, tips: DataFrame) -> DataFrame:
+    """Bring an existing warehouse up to date with today's exports; return fact joined to its dimensions.
+
+    Places, ambiences and attribute sets that a dimension knows keep their keys, whatever gave them. New
+    ones are appended with keys above all others. Fact then holds today's restaurants with current counts.
+    An update that was cut off can be repeated, and the same exports applied again change nothing.
+    """
+    keyed = restaurants.dropDuplicates(["business_id"])
+    for name, columns in DIMENSIONS.items():
+        own, *values = columns
+        known = tables.read(name)
+        highest = known.agg(F.max(own)).first()[0]
+        first = 0 if highest is None else highest + 1
+        new = null_safe_anti_join(restaurants.select(values).distinct(), known, values)
+        tables.append(new.select((F.monotonically_increasing_id() + first).alias(own), *values), name)
+        keyed = with_key(keyed, tables.read(name), columns, own)
+    return _write_fact(tables, keyed, checkins, tips)
+
+
 def audit_warehouse(fact: DataFrame, restaurants: DataFrame, businesses: DataFrame, checkins: DataFrame, tips: DataFrame) -> DataFrame:
     """One row (``problem``, ``key``, ``rows``) for each fault of the warehouse; nothing is changed.
 
