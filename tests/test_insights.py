@@ -154,3 +154,21 @@ def test_sessions_survive_a_restart_and_late_rows(spark):
     arrive(2, [review("r1", 0)], [{"user_id": "u", "date": said(7)}])
     found = sorted(map(tuple, read_sessions(spark, f"{run}/out").collect()))
     assert found == [("u", said(0), said(14), 2, 1), ("v", "2024-03-01 00:00:00", "2024-03-01 00:00:00", 0, 1)]
+
+
+def test_recommendations_follow_taste_rather_than_fame(spark):
+    """Half of the made-up members like even restaurants and the others odd ones; everybody reviews both kinds."""
+    rng, rows, liked = random.Random(4), [], {}
+    for user in range(120):
+        for place in rng.sample(range(24), 12):
+            rows.append((f"r{len(rows)}", f"u{user}", f"b{place:02}", 5.0 if place % 2 == user % 2 else 1.0))
+            liked.setdefault(f"u{user}", set()).add(f"b{place:02}")
+    odd = [rows[0], ("x1", None, "b01", 5.0), ("x2", "u1", None, 5.0), ("x3", "u1", "b01", None), ("x4", "u1", "shop", 5.0), ("x5", "alone", "b99", 4.0)]
+    table = spark.createDataFrame(rows + odd, "review_id string, user_id string, business_id string, stars double")
+    places = spark.createDataFrame([(f"b{n:02}",) for n in [*range(24), 99, 3]], "business_id string")
+    found = reviewers.recommended_restaurants(table, places, k=3).collect()
+    assert {r["user_id"] for r in found} == set(liked)
+    assert all(r["business_id"] not in liked[r["user_id"]] and 1 <= r["rank"] <= 3 for r in found)
+    fitting = sum(int(r["business_id"][1:]) % 2 == int(r["user_id"][1:]) % 2 for r in found)
+    assert fitting > 0.95 * len(found)
+    assert reviewers.recommended_restaurants(table.where("false"), places).count() == 0

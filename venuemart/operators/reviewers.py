@@ -1,4 +1,4 @@
-"""What reviews say about businesses: which ones share their reviewers, and the words typical of each."""
+"""What reviews say about businesses: which ones share their reviewers, whom they suit, and the words typical of each."""
 
 from __future__ import annotations
 
@@ -51,6 +51,39 @@ def shared_reviewers(reviews: DataFrame, least: int = 2) -> DataFrame:
     )
 
 
+def recommended_restaurants(reviews: DataFrame, restaurants: DataFrame, k: int = 10, neighbours: int = 30) -> DataFrame:
+    """The ``k`` best restaurants for each member among those they haven't reviewed, learned from all stars.
+
+    Two restaurants are close if many of the members who like one like the other too; a member likes a
+    restaurant if they gave it at least their own average. A restaurant is recommended for its closeness
+    to those that the member likes, and held back for closeness to those they don't; only the ``neighbours``
+    closest of each restaurant count. Without a positive ``score`` nothing is recommended. Reviews count
+    once by their id, and several of one member for one restaurant by their average.
+    Columns: ``user_id``, ``rank`` (from 1), ``business_id``, ``score``.
+    """
+    spark, run = reviews.sparkSession, new_run_folder(reviews.sparkSession, "tastes")
+    usable = reviews.where("user_id IS NOT NULL AND stars IS NOT NULL AND NOT isnan(stars)").select("review_id", "user_id", "business_id", "stars")
+    rated = usable.dropDuplicates(["review_id"]).join(restaurants.select("business_id").distinct(), "business_id")
+    rated = rated.groupBy("user_id", "business_id").agg(F.avg("stars").alias("stars"))
+    usual = F.avg("stars").over(Window.partitionBy("user_id"))
+    rated.withColumn("likes", F.col("stars") >= usual).drop("stars").write.parquet(f"{run}/rated")
+    rated = spark.read.parquet(f"{run}/rated")
+
+    pairs = shared_reviewers(rated.where("likes"))
+    both = F.explode(F.array(F.struct("business_a", "business_b"), F.struct(F.col("business_b").alias("business_a"), F.col("business_a").alias("business_b"))))
+    # Two common members out of three say less than twenty out of thirty.
+    close = pairs.select(both.alias("p"), (F.col("share") * F.col("common") / (F.col("common") + 5)).alias("weight"))
+    closest = Window.partitionBy("business_id").orderBy(F.desc("weight"), "other")
+    close = close.select(F.col("p.business_a").alias("business_id"), F.col("p.business_b").alias("other"), "weight")
+    close = close.withColumn("place", F.row_number().over(closest)).where(F.col("place") <= neighbours).drop("place")
+
+    said = F.when(F.col("likes"), F.col("weight")).otherwise(-F.col("weight"))
+    scored = rated.join(close, "business_id").groupBy("user_id", F.col("other").alias("business_id")).agg(F.round(F.sum(said), 12).alias("score"))
+    new = scored.where("score > 0").join(rated, ["user_id", "business_id"], "left_anti")
+    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "business_id")
+    return new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("user_id", "rank", "business_id", "score")
+
+
 def typical_words(reviews: DataFrame, restaurants: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` words most typical of each restaurant's reviews, compared with other restaurants'.
 

@@ -122,6 +122,11 @@ FROM pairs JOIN sizes a ON a.business_id = business_a JOIN sizes b ON b.business
 """
 
 
+def restaurant_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Restaurants that each member may like and hasn't reviewed."""
+    return reviewers.recommended_restaurants(read_table(spark, sf_dir, "reviews"), filter_category(read_table(spark, sf_dir, "businesses")))
+
+
 def restaurant_keywords(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten words most typical of each restaurant's reviews."""
     return reviewers.typical_words(read_table(spark, sf_dir, "reviews"), filter_category(read_table(spark, sf_dir, "businesses")))
