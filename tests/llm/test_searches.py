@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from venuemart.llm.exact_search import exact_top_k
+from venuemart.llm.exact_search import exact_top_k, threshold_search
 from venuemart.llm.near_search import nearest
 from venuemart.llm.shared import flagged
 from venuemart.llm.similarity import components, near_duplicates, one_of_each_class
@@ -112,3 +112,17 @@ def test_a_flag_is_never_missing(spark):
     rows = spark.range(20_000).selectExpr("id AS a", "if(id % 5 = 0, NULL, concat('x', id)) AS b")
     found = flagged(rows, rows.where("a % 50 = 7 OR a % 50 = 10"), ["a", "b"], "hit").where("hit")
     assert found.where("a % 50 = 7 OR a % 50 = 10").count() == 800 and found.count() < 850
+
+
+def test_the_bound_ends_a_search_where_few_components_matter():
+    rng = np.random.default_rng(3)
+    vectors = np.floor(256 * rng.normal(size=(6000, 8)) ** 3 / 4.0 ** np.arange(8))
+    ids, lists = np.arange(6000), np.argsort(vectors, axis=0, kind="stable")
+    ended = 0
+    for own in range(60):
+        found = threshold_search(vectors, ids, vectors[own], own, 5, lists)
+        scores = vectors @ vectors[own]
+        scores[own] = -np.inf
+        ended += found is not None
+        assert found is None or found[0].tolist() == np.lexsort((ids, -scores))[:5].tolist()
+    assert ended > 30
