@@ -9,11 +9,13 @@ from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, sql_rows
 from venuemart.operators import reviewers
 from venuemart.operators.network import member_influence
-from venuemart.operators.places import nearest_places
+from venuemart.operators.places import FINEST, distance_km, first_side, nearest_places
 from venuemart.operators.visits import checkins_outside_hours, monthly_visitors, visitor_sketches, visitors_between
 from venuemart.plans.history import HISTORY, apply_load, as_of
 from venuemart.queries import insights
@@ -51,6 +53,19 @@ def test_influence_is_the_exact_solution(spark, kind):
     assert all(abs(r["score"] / exact[r["user_id"]] - 1) < 0.001 for r in found)
 
 
+def test_nearest_places_in_a_crowded_street(spark):
+    """Many places in one cube are told apart by smaller cubes, not by ranking all pairs."""
+    places = spark.range(900).selectExpr("concat('b', id) AS business_id", "40 + id % 30 * 1e-5 AS latitude", "-75 + id * 1e-6 AS longitude")
+    assert first_side(places) < FINEST
+    found = nearest_places(places, places, 3).select("business_id", "rank", "restaurant_id").collect()
+    other = places.toDF("restaurant_id", "lat", "lon")
+    pairs = places.join(other, F.col("business_id") != F.col("restaurant_id"))
+    pairs = pairs.withColumn("km", distance_km(*map(F.col, ("latitude", "longitude", "lat", "lon"))))
+    order = Window.partitionBy("business_id").orderBy("km", "restaurant_id")
+    exact = pairs.withColumn("rank", F.row_number().over(order)).where("rank <= 3").select("business_id", "rank", "restaurant_id")
+    assert sorted(found) == sorted(exact.collect()) and len(found) == 2700
+
+
 def test_nearest_places_across_the_date_line_and_at_the_poles(spark):
     rng = random.Random(2)
     where = [(89.9, 10), (89.9, -170), (-90, 0), (-90, 77), (0, 179.999), (0, -179.999), (0, 180), (0, -180), (91, 0), (None, 3), (5, None)]

@@ -7,6 +7,7 @@ nearer than a cube's side, is done. The others look again in cubes four times as
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,8 @@ from venuemart.runtime import new_run_folder
 
 EARTH_KM = 6371.0
 FINEST, COARSEST, GROWTH = 2.0**-14, 2.0, 4  # sides of the cubes, in radii of the earth
+LEAST, CROWD = 2.0**-26, 64  # cubes with more places than CROWD are cut finer, down to this side
+ASKED = 20_000  # positions searched for by one task
 
 
 def _usable(places: DataFrame) -> DataFrame:
@@ -36,12 +39,22 @@ def distance_km(latitude: Column, longitude: Column, other_latitude: Column, oth
     return 2 * EARTH_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
 
 
+def first_side(places: DataFrame) -> float:
+    """The side of the cubes to begin with: the denser the places, the smaller."""
+    side = FINEST
+    while side > LEAST and not places.groupBy(*_cube(side)).count().where(F.col("count") > CROWD).isEmpty():
+        side /= GROWTH
+    return side
+
+
 def nearest_places(businesses: DataFrame, places: DataFrame, k: int) -> DataFrame:
     """For each business its ``k`` nearest ``places`` other than itself: ``rank``, ``restaurant_id``, ``distance_km``.
 
     Repeated listings count once; those without a valid position take no part. Ties go to the smaller
     id. All businesses at one position are searched for together, and of the places at one position
-    only the first ``k + 1`` can be in a result, so crowded addresses cost no more than others.
+    only the first ``k + 1`` can be in a result, so crowded addresses cost no more than others. Only
+    pairs within a cube's side are ranked, and the number of tasks grows with that of positions, so
+    a task needs no more memory for a larger table.
     """
     spark = businesses.sparkSession
     run = new_run_folder(spark, "nearest")
@@ -56,20 +69,22 @@ def nearest_places(businesses: DataFrame, places: DataFrame, k: int) -> DataFram
     asking = _usable(businesses).distinct()
     asking.write.parquet(f"{run}/businesses")
     asking = spark.read.parquet(f"{run}/businesses")
-    left, found, side = asking.select(position).distinct(), [], FINEST
+    left, found, side = asking.select(position).distinct(), [], first_side(offered)
     near = F.array(*(F.struct(*(F.lit(n).alias(f"d{a}") for n, a in zip((i, j, m), "xyz", strict=True))) for i in (-1, 0, 1) for j in (-1, 0, 1) for m in (-1, 0, 1)))
     order = Window.partitionBy(*position).orderBy("distance_km", "restaurant_id")
     while True:
         cubes = offered.select("restaurant_id", *(F.col(c).alias(f"_{c}") for c in position), *_cube(side))
-        around = left.select("*", *(c.alias(f"_{a}") for c, a in zip(_cube(side), "xyz", strict=True)), F.explode(near).alias("d"))
+        # With a number given, small rows that make many pairs are not put together in few tasks.
+        dealt = left.repartition(left.count() // ASKED + 1, *position)
+        around = dealt.select("*", *(c.alias(f"_{a}") for c, a in zip(_cube(side), "xyz", strict=True)), F.explode(near).alias("d"))
         around = around.select(*position, *((F.col(f"_{a}") + F.col(f"d.d{a}")).alias(a) for a in "xyz"))
         pairs = around.join(cubes, ["x", "y", "z"]).select(*position, "restaurant_id", distance_km(*map(F.col, (*position, "_latitude", "_longitude"))).alias("distance_km"))
-        best = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k + 1)
-        # A straight line of one side can't leave the 27 cubes; on the sphere the way is a little longer.
-        near_enough = F.max("distance_km").over(Window.partitionBy(*position)) <= 2 * EARTH_KM * F.asin(F.lit(min(side / 2, 1.0)))
-        enough = F.count(F.lit(1)).over(Window.partitionBy(*position)) == k + 1
         last = side >= COARSEST
-        best = best.withColumn("done", F.lit(True) if last else near_enough & enough).where("done").drop("done")
+        if not last:  # A straight line of one side can't leave the 27 cubes; on the sphere the way is a little longer.
+            pairs = pairs.where(F.col("distance_km") <= 2 * EARTH_KM * math.asin(side / 2))
+        best = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k + 1)
+        if not last:
+            best = best.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*position))).where(F.col("_n") == k + 1).drop("_n")
         best.write.parquet(f"{run}/found-{len(found)}")
         found.append(spark.read.parquet(f"{run}/found-{len(found)}"))
         left = left.join(found[-1].select(position).distinct(), position, "left_anti")
