@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import bisect
+import itertools
 import os
 import pickle
 import random
@@ -18,7 +19,7 @@ from venuemart.llm.pieces import Vocabulary, piece_count
 from venuemart.llm.pii import base_spans, find_spans, fit_passages, fit_spans, luhn, redact
 from venuemart.llm.quality import fit_classifier, quality_score
 from venuemart.llm.recurrent import GRU, LSTM
-from venuemart.llm.sentencepieces import decode, encode
+from venuemart.llm.sentencepieces import PieceEncoder, decode, encode
 from venuemart.llm.toxicity import FuzzyLexicon, ToxicityModel, fit_model, toxicity_score
 
 WORDS = "river stone table green walk seven paper light house winter small bread".split()
@@ -198,6 +199,15 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     assert {i: n for i, n in counts} == {i: len(library.encode(t or "")) for i, t in enumerate(texts)}
 
 
+def test_new_words_take_no_room_in_the_encoder():
+    """Words are made up; a worker that remembered each of them would grow with its input."""
+    encoder = PieceEncoder(Vocabulary.from_file(model_file()))
+    words = ["".join(w) for w in itertools.product("abcdefgh", repeat=4)]
+    alone = b"".join(encoder[f"▁{w}"] for w in words)
+    encoder.clear()
+    assert encoder.encode(" ".join(words)) == alone and len(encoder) == 0
+
+
 def test_packing_places_every_token_once(spark):
     from tokenizers import Tokenizer
 

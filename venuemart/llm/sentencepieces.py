@@ -13,18 +13,46 @@ from __future__ import annotations
 
 import math
 import struct
+from array import array
+from collections.abc import Iterable
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2 as messages
 
-from venuemart.llm.pieces import CACHE, SPACE, UNITS, Vocabulary, units
+from venuemart.llm.pieces import SPACE, UNITS, Vocabulary, units
 from venuemart.llm.shared import worker_copy
 
 NEVER = -math.inf  # the score of a state that cannot be reached
 CHUNK = 32768
+CACHE = 50_000  # units remembered by a worker
+RUN = 16  # units that the library cuts in one call
+EXACT = 2**24  # up to here the library's short floats hold all whole numbers
+SHUNNED = -(2.0**22)  # the library's score of pieces that would make sums inexact
+
+
+def unigram_library(vocabulary: Vocabulary) -> sentencepiece.SentencePieceProcessor:
+    """SentencePiece's unigram encoder over the same pieces and ids; it takes a text as it is.
+
+    Scores below ``SHUNNED`` are raised to it; a cut without such pieces is the best one all the same.
+    """
+    model = messages.ModelProto()
+    model.trainer_spec.model_type = messages.TrainerSpec.UNIGRAM
+    model.normalizer_spec.name = "identity"
+    model.normalizer_spec.add_dummy_prefix = False
+    model.normalizer_spec.remove_extra_whitespaces = False
+    model.normalizer_spec.escape_whitespaces = False
+    kinds = messages.ModelProto.SentencePiece
+    for i, (piece, score) in enumerate(zip(vocabulary.pieces, vocabulary.scores, strict=True)):
+        model.pieces.add(piece=piece or f"<id {i}>", score=max(score, SHUNNED), type=kinds.NORMAL if piece else kinds.CONTROL)
+    model.pieces.add(piece="<no piece>", type=kinds.UNKNOWN)
+    model.trainer_spec.unk_piece = "<no piece>"
+    return sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
 
 
 class PieceEncoder(dict):
@@ -32,6 +60,13 @@ class PieceEncoder(dict):
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
+        self._library = None
+        scores = {p: (s, i) for i, (p, s) in enumerate(zip(vocabulary.pieces, vocabulary.scores, strict=True)) if p}
+        whole = all(isinstance(s, int) and s <= 0 for s, _ in scores.values())
+        self._shunned = frozenset(i for s, i in scores.values() if s <= SHUNNED)
+        self._letters = vocabulary.letters if whole else frozenset()
+        self._heads = frozenset(p for p, (s, _) in scores.items() if len(p) == 2 and s > SHUNNED)
+        self._least = min((scores[c][0] for c in self._letters if scores[c][0] > SHUNNED), default=0)
 
     def __reduce__(self):
         return worker_copy, (PieceEncoder, self.vocabulary)
@@ -67,7 +102,26 @@ class PieceEncoder(dict):
         return ids[::-1]
 
     def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, units(text))) if text else b""
+        """The packed ids of a text. SentencePiece itself cuts runs of units whose first two and other characters have pieces."""
+        parts: list[bytes] = []
+        for plain, same in groupby(units(text) if text else [], self._plain):
+            found = list(same)
+            for at in range(0, len(found), RUN):
+                run = found[at : at + RUN]
+                parts += (plain and self._by_library("".join(run))) or map(self.__getitem__, run)
+        return b"".join(parts)
+
+    def _plain(self, unit: str) -> bool:
+        return unit[:2] in self._heads and self._letters.issuperset(unit)
+
+    def _by_library(self, run: str) -> list[bytes]:
+        """The packed ids of the run; nothing if its sum of scores may be inexact in the library."""
+        if len(run) * self._least <= -EXACT:
+            return []
+        if self._library is None:
+            self._library = unigram_library(self.vocabulary)
+        ids = self._library.encode(run)
+        return [array("i", ids).tobytes()] if self._shunned.isdisjoint(ids) else []
 
     def scores(self, text: str, first: np.ndarray, starts: int | None = None) -> tuple[list, list]:
         """Best score at each position, and the (start, id) that reached it; id -1 is a lone character.
@@ -191,9 +245,13 @@ def _joined(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"key": [group["key"].iloc[0]], "pieces": [ids]})
 
 
-def _id_lists(packed: list[bytes]) -> pa.Array:
-    ends = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+def _id_lists(packed: Iterable[bytes]) -> pa.Array:
+    """An array of the packed ids, which are taken one by one, so that they are held once."""
+    ids, ends = bytearray(), [0]
+    for p in packed:
+        ids += p
+        ends.append(len(ids) // 4)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
 
 
 def encode(
@@ -210,7 +268,7 @@ def encode(
 
     @F.arrow_udf("array<int>")
     def whole(batch: pa.Array) -> pa.Array:
-        return _id_lists([encoder.encode(t) for t in batch.to_pylist()])
+        return _id_lists(encoder.encode(t.as_py()) for t in batch)
 
     @F.arrow_udf("binary")
     def matrix(texts: pa.Array, sizes: pa.Array) -> pa.Array:
@@ -268,11 +326,15 @@ def decode(pieces: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def text(batch: pa.Array) -> pa.Array:
-        ids, out, at = batch.flatten().to_numpy(), [], 0
-        for n in batch.value_lengths().to_pylist():
-            parts = map(table.__getitem__, ids[at : at + (n or 0)].tolist())  # text by text, which bounds the memory
-            out.append(None if n is None else b"".join(parts)[1:].decode("utf-8", "replace"))
-            at += n or 0
-        return pa.array(out, pa.string())
+        ids = batch.flatten().to_numpy()
+
+        def texts() -> Iterable[str | None]:  # text by text, which bounds the memory
+            at = 0
+            for n in batch.value_lengths().to_pylist():
+                parts = map(table.__getitem__, ids[at : at + (n or 0)].tolist())
+                yield None if n is None else b"".join(parts)[1:].decode("utf-8", "replace")
+                at += n or 0
+
+        return pa.array(texts(), pa.string(), size=len(batch))
 
     return text(pieces)
