@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from venuemart.llm.shared import flagged, stored, worker_copy
 
 WORD = re.compile(r"\w+")
-CACHE = 300_000  # words remembered by a worker
+CACHE = 50_000  # words remembered by a worker
 BLOCK_TEXTS, BLOCK_CHARS = 1024, 4_000_000  # most texts and characters in a block, on average
-SLAB = 4096  # n-grams compared at once
+SLAB = 1024  # n-grams, hash values or texts compared at once, which bounds what a worker holds
 
 
 def banding(similarity: float, recall: float, rows: int = 6) -> tuple[int, int]:
@@ -159,16 +159,19 @@ def _compared(shingler: Shingler, similarity: float):
         sets = [shingler.shingles(t) for t in group["text"].to_pylist()]
         sizes = np.array([len(s) for s in sets], np.float32)
         shared = _overlaps(sets)
-        linked = shared * (1 + similarity) >= similarity * (sizes[:, None] + sizes[None, :]) - 1e-3
+        slabs = [slice(at, at + SLAB // 4) for at in range(0, len(sets), SLAB // 4)]
+        linked = np.concatenate([shared[s] * (1 + similarity) >= similarity * (sizes[s, None] + sizes[None, :]) - 1e-3 for s in slabs])
+        del shared, sets
         one, other = group["one"][0].as_py(), group["other"][0].as_py()
         linked &= ~np.eye(len(node), dtype=bool) if one == other else block[:, None] != block[None, :]
         low = node.copy()
         while True:  # hands the least node on until nothing changes
-            least = np.minimum(low, np.where(linked, low[None, :], np.iinfo(np.int64).max).min(axis=1))
+            around = [np.where(linked[s], low[None, :], np.iinfo(np.int64).max).min(axis=1) for s in slabs]
+            least = np.minimum(low, np.concatenate(around))
             if (least == low).all():
                 break
             low = least
-        return pa.table({"node": node, "low": low, "links": linked @ copies})
+        return pa.table({"node": node, "low": low, "links": np.concatenate([linked[s] @ copies for s in slabs])})
 
     return compare
 
