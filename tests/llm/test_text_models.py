@@ -15,7 +15,7 @@ import pytest
 from venuemart.llm import pii
 from venuemart.llm.language import LanguageModel, fit_language, language
 from venuemart.llm.packing import ByteTokenizer, pack, plan_bins
-from venuemart.llm.pieces import Vocabulary, piece_count
+from venuemart.llm.pieces import Vocabulary, piece_count, units
 from venuemart.llm.pii import base_spans, find_spans, fit_passages, fit_spans, luhn, redact
 from venuemart.llm.quality import fit_classifier, quality_score
 from venuemart.llm.recurrent import GRU, LSTM
@@ -208,6 +208,24 @@ def test_new_words_take_no_room_in_the_encoder():
     assert encoder.encode(" ".join(words)) == alone and len(encoder) == 0
 
 
+def test_the_library_cuts_all_ordinary_text():
+    """Words are made up. What the encoder remembers afterwards is what it cut letter by letter, which is slow."""
+    encoder = PieceEncoder(Vocabulary.from_file(model_file()))
+    words = ["".join(w) for w in itertools.product(["ñ", "être", "ê", "\n", "the", "x"], repeat=4)]
+    alone = b"".join(encoder[f"▁{w}"] for w in words)
+    encoder.clear()
+    assert encoder.encode(" ".join(words)) == alone and len(encoder) == 0
+
+
+def test_rare_characters_and_long_words_are_cut_as_units_are():
+    """Texts are made up."""
+    encoder, rng = PieceEncoder(Vocabulary.from_file(model_file())), random.Random(8)
+    parts = [" ", "  ", "\n", "\t", "\0", "▁", "the", "être", "ê", "中", "😀", "\ue000", "ab" * 9, "x" * 530]
+    for _ in range(1000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 30)))
+        assert encoder.encode(text) == b"".join(map(encoder.__getitem__, units(text))), text
+
+
 def test_packing_places_every_token_once(spark):
     from tokenizers import Tokenizer
 

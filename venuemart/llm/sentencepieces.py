@@ -12,10 +12,10 @@ picks, from the right, the trace that the next chunk begins with.
 from __future__ import annotations
 
 import math
+import re
 import struct
 from array import array
-from collections.abc import Iterable
-from itertools import groupby
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,34 +25,78 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as messages
 
-from venuemart.llm.pieces import SPACE, UNITS, Vocabulary, units
+from venuemart.llm.pieces import SPACE, UNITS, Vocabulary
 from venuemart.llm.shared import worker_copy
 
 NEVER = -math.inf  # the score of a state that cannot be reached
 CHUNK = 32768
 CACHE = 50_000  # units remembered by a worker
-RUN = 16  # units that the library cuts in one call
+SHORT = 16  # characters that are not worth a call of the library
+SPACED = re.compile(f"({SPACE}{{2,}}[^{SPACE}]*)")  # a unit with several spaces
 EXACT = 2**24  # up to here the library's short floats hold all whole numbers
 SHUNNED = -(2.0**22)  # the library's score of pieces that would make sums inexact
 
 
-def unigram_library(vocabulary: Vocabulary) -> sentencepiece.SentencePieceProcessor:
-    """SentencePiece's unigram encoder over the same pieces and ids; it takes a text as it is.
+def _characters(some: Iterable[str]) -> str:
+    """The characters as they stand between the brackets of a pattern."""
+    return re.escape("".join(sorted(some)))
 
-    Scores below ``SHUNNED`` are raised to it; a cut without such pieces is the best one all the same.
+
+class UnigramLibrary:
+    """SentencePiece's own unigram encoder over the pieces of a vocabulary with whole scores up to 0.
+
+    It adds scores as short floats, so it takes ``room`` characters at most, whose sums are exact. What
+    stands alone in every cut adds the same to all of them and counts 0 here: characters of one byte
+    that no piece has, and spaces that begin no longer piece, for which ``mark`` is put in. Scores below
+    ``SHUNNED`` are raised to it; a cut without such pieces is the best one all the same.
     """
-    model = messages.ModelProto()
-    model.trainer_spec.model_type = messages.TrainerSpec.UNIGRAM
-    model.normalizer_spec.name = "identity"
-    model.normalizer_spec.add_dummy_prefix = False
-    model.normalizer_spec.remove_extra_whitespaces = False
-    model.normalizer_spec.escape_whitespaces = False
-    kinds = messages.ModelProto.SentencePiece
-    for i, (piece, score) in enumerate(zip(vocabulary.pieces, vocabulary.scores, strict=True)):
-        model.pieces.add(piece=piece or f"<id {i}>", score=max(score, SHUNNED), type=kinds.NORMAL if piece else kinds.CONTROL)
-    model.pieces.add(piece="<no piece>", type=kinds.UNKNOWN)
-    model.trainer_spec.unk_piece = "<no piece>"
-    return sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
+
+    def __init__(self, vocabulary: Vocabulary):
+        size, letters = len(vocabulary.pieces), vocabulary.letters
+        scores = {p: s for p, s in zip(vocabulary.pieces, vocabulary.scores, strict=True) if p}
+        alone = {vocabulary.byte_ids[b]: chr(b) for b in range(1, 128) if chr(b) not in letters} if vocabulary.byte_ids else {}
+        self.mark = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in letters)
+        alone[vocabulary.pieces.index(SPACE)] = self.mark
+        self.room = (EXACT - 1) // max(1, *(-s for s in scores.values() if s > SHUNNED))
+        self.refused = {i for i, p in enumerate(vocabulary.pieces) if p and scores[p] <= SHUNNED and i not in alone}
+        self.refused |= {size, size + 1}  # the two that are added below
+        known = letters.union(alone.values()) - {self.mark}
+        self.foreign = re.compile(f"([^{_characters(known)}]+)")
+        after = {p[1:] for p in scores if p[0] == SPACE and len(p) > 1}
+        single = {p for p in after if len(p) == 1} | {SPACE}
+        longer = sorted(re.escape(p) for p in after if p[0] not in single)
+        self._lone = re.compile(f"{SPACE}(?!{'|'.join([f'[{_characters(single)}]', *longer])})")
+
+        model = messages.ModelProto()
+        model.trainer_spec.model_type = messages.TrainerSpec.UNIGRAM
+        model.normalizer_spec.name = "identity"
+        model.normalizer_spec.add_dummy_prefix = False
+        model.normalizer_spec.remove_extra_whitespaces = False
+        model.normalizer_spec.escape_whitespaces = False
+        kinds = messages.ModelProto.SentencePiece
+        for i, piece in enumerate(vocabulary.pieces):
+            if i in alone:
+                model.pieces.add(piece=alone[i], score=0, type=kinds.NORMAL)
+            elif piece:
+                model.pieces.add(piece=piece, score=max(scores[piece], SHUNNED), type=kinds.NORMAL)
+            else:
+                model.pieces.add(piece=f"<id {i}>", type=kinds.CONTROL)
+        model.pieces.add(piece="<no piece>", type=kinds.UNKNOWN)
+        model.pieces.add(piece=SPACE, score=max(scores[SPACE], SHUNNED), type=kinds.NORMAL)
+        model.trainer_spec.unk_piece = "<no piece>"
+        self._encode = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString()).encode
+
+    @staticmethod
+    def fits(vocabulary: Vocabulary) -> bool:
+        """Whether scores are whole, and each character of a piece, the space among them, is a piece too."""
+        scored = [(p, s) for p, s in zip(vocabulary.pieces, vocabulary.scores, strict=True) if p]
+        whole = all(isinstance(s, int) and s <= 0 for _, s in scored)
+        return whole and SPACE in vocabulary.letters and vocabulary.letters.issuperset("".join(p for p, _ in scored))
+
+    def cut(self, text: str) -> bytes | None:
+        """The packed ids of a text of known characters; None if its best cut needs a piece that makes sums inexact."""
+        ids = self._encode(self._lone.sub(self.mark, text))
+        return array("i", ids).tobytes() if self.refused.isdisjoint(ids) else None
 
 
 class PieceEncoder(dict):
@@ -61,12 +105,6 @@ class PieceEncoder(dict):
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self._library = None
-        scores = {p: (s, i) for i, (p, s) in enumerate(zip(vocabulary.pieces, vocabulary.scores, strict=True)) if p}
-        whole = all(isinstance(s, int) and s <= 0 for s, _ in scores.values())
-        self._shunned = frozenset(i for s, i in scores.values() if s <= SHUNNED)
-        self._letters = vocabulary.letters if whole else frozenset()
-        self._heads = frozenset(p for p, (s, _) in scores.items() if len(p) == 2 and s > SHUNNED)
-        self._least = min((scores[c][0] for c in self._letters if scores[c][0] > SHUNNED), default=0)
 
     def __reduce__(self):
         return worker_copy, (PieceEncoder, self.vocabulary)
@@ -102,26 +140,39 @@ class PieceEncoder(dict):
         return ids[::-1]
 
     def encode(self, text: str | None) -> bytes:
-        """The packed ids of a text. SentencePiece itself cuts runs of units whose first two and other characters have pieces."""
+        """The packed ids of a text."""
+        return self.cut(SPACE + text.replace(" ", SPACE)) if text else b""
+
+    def cut(self, text: str) -> bytes:
+        """The packed ids of whole units. SentencePiece itself cuts all but rare ones, many in one call."""
+        if self._library is None:
+            self._library = UnigramLibrary.fits(self.vocabulary) and UnigramLibrary(self.vocabulary)
+        if not self._library:
+            return self._by_unit(text)
         parts: list[bytes] = []
-        for plain, same in groupby(units(text) if text else [], self._plain):
-            found = list(same)
-            for at in range(0, len(found), RUN):
-                run = found[at : at + RUN]
-                parts += (plain and self._by_library("".join(run))) or map(self.__getitem__, run)
+        for i, stretch in enumerate(SPACED.split(text) if SPACE * 2 in text else [text]):
+            if i % 2:
+                parts.append(self[stretch])
+                continue
+            for j, known in enumerate(self._library.foreign.split(stretch)):
+                parts += [self._by_unit(known)] if j % 2 or len(known) < SHORT else self._by_library(known)
         return b"".join(parts)
 
-    def _plain(self, unit: str) -> bool:
-        return unit[:2] in self._heads and self._letters.issuperset(unit)
-
-    def _by_library(self, run: str) -> list[bytes]:
-        """The packed ids of the run; nothing if its sum of scores may be inexact in the library."""
-        if len(run) * self._least <= -EXACT:
-            return []
-        if self._library is None:
-            self._library = unigram_library(self.vocabulary)
-        ids = self._library.encode(run)
-        return [array("i", ids).tobytes()] if self._shunned.isdisjoint(ids) else []
+    def _by_unit(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, UNITS.findall(text)))
+
+    def _by_library(self, text: str) -> Iterator[bytes]:
+        """The packed ids of a text of known characters, which is cut before spaces to fit the library."""
+        at, room = 0, self._library.room
+        while at < len(text):
+            end = len(text) if len(text) - at <= room else text.rfind(SPACE, at + 1, at + room + 1)
+            if end > 0:
+                found = self._library.cut(text[at:end])
+            else:  # a word that is too long
+                end, found = text.find(SPACE, at + 1), None
+                end = len(text) if end < 0 else end
+            yield self._by_unit(text[at:end]) if found is None else found
+            at = end
 
     def scores(self, text: str, first: np.ndarray, starts: int | None = None) -> tuple[list, list]:
         """Best score at each position, and the (start, id) that reached it; id -1 is a lone character.
@@ -192,7 +243,7 @@ class PieceEncoder(dict):
         shared, entry = b"", None
         if cut >= 0:
             entry, head = self.trace(text[:cut], *self.scores(text[:cut], first[: cut + 1]), cut)
-            shared = np.array(head, np.int32).tobytes() + b"".join(map(self.__getitem__, UNITS.findall(text[cut:last])))
+            shared = np.array(head, np.int32).tobytes() + self.cut(text[cut:last])
             text, size, first = text[last:], size - last, np.zeros(1)
         best, came = self.scores(text, first, size)
         ends = []
